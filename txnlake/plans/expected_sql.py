@@ -21,8 +21,7 @@ def _expand(text: str) -> str:
     for line in text.splitlines():
         if line.strip().startswith(_INCLUDE):
             fragment = line.strip()[len(_INCLUDE):].strip()
-            lines.append(_expand(_read(f"_{fragment}.sql")).rstrip().rstrip(","))
-            lines[-1] += ","
+            lines.append(_expand(_read(f"_{fragment}.sql")).rstrip())
         else:
             lines.append(line)
     return "\n".join(lines)

@@ -318,6 +318,11 @@ def approx_top_accounts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def fraud_scoring_model(spark: SparkSession, source_dir: str) -> DataFrame:
     lake = _lake(spark, source_dir)
-    return fraud.train_and_score(lake.fact(), lake.raw("fraud_reports"), lake.path("gold", "fraud_model"),
-                                 lake.path("gold", "fraud_scores"))
+    return fraud.train_and_score(
+        lake.fact(),
+        lake.raw("fraud_reports"),
+        lake.path("gold", "fraud_model"),
+        lake.path("gold", "fraud_scores"),
+        lake.path("gold", "fraud_features"),
+    )
 

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from ..functions.money import mean_as_double
 from ..functions.timeparts import utc_timestamp
 from ..operators.history import scd2_current
-from ..schemas import FACT_COLUMNS, FACT_TXN_COLUMNS, IS_CURRENT, MONEY, MONEY_SUM, VALID_FROM, VALID_TO
+from ..schemas import FACT_COLUMNS, FACT_TXN_COLUMNS, MONEY, MONEY_SUM, VALID_FROM, VALID_TO
+from ..sources.tables import read_snapshot, snapshot_notes, write_snapshot
 
 HIGH_VALUE = 10_000
 
@@ -120,12 +121,23 @@ def customer_features(fact: DataFrame, processed_at, high_value: int = HIGH_VALU
     return finish_features(feature_state(fact, high_value), processed_at)
 
 
-__all__ = [
-    "transaction_fact",
-    "transaction_fact_as_of",
-    "customer_features",
-    "feature_state",
-    "merge_feature_state",
-    "finish_features",
-    "IS_CURRENT",
-]
+def upsert_features(fact_batch: DataFrame, batch_id: str, table_dir: str, processed_at,
+                    high_value: int = HIGH_VALUE) -> DataFrame:
+    """Merge a new batch of fact rows into the stored features instead of recomputing history.
+
+    The table keeps mergeable per-customer sums as snapshots; each merge writes the next snapshot
+    from the previous one and the batch's sums (one full outer join by customer), noting the
+    batch id.  A batch already merged is skipped, so replays change nothing."""
+    spark = fact_batch.sparkSession
+    if batch_id in snapshot_notes(spark, table_dir):
+        return current_features(spark, table_dir, processed_at)
+    stored = read_snapshot(spark, table_dir)
+    batch_state = feature_state(fact_batch, high_value)
+    state = batch_state if stored is None else merge_feature_state(stored, batch_state)
+    write_snapshot(state, table_dir, note=batch_id)
+    return current_features(spark, table_dir, processed_at)
+
+
+def current_features(spark, table_dir: str, processed_at) -> DataFrame:
+    """The features of the latest stored snapshot."""
+    return finish_features(read_snapshot(spark, table_dir), processed_at)

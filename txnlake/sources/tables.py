@@ -85,8 +85,9 @@ _SNAPSHOT_PREFIX = "snapshot="
 def _snapshots(spark: SparkSession, table_dir: str) -> list[int]:
     out = []
     for name in fs.list_names(spark, table_dir):
-        if name.startswith(_SNAPSHOT_PREFIX) and fs.exists(spark, f"{table_dir}/{name}/_SUCCESS"):
-            out.append(int(name[len(_SNAPSHOT_PREFIX):]))
+        digits = name[len(_SNAPSHOT_PREFIX):]
+        if name.startswith(_SNAPSHOT_PREFIX) and digits.isdigit() and fs.exists(spark, f"{table_dir}/{name}/_SUCCESS"):
+            out.append(int(digits))
     return sorted(out)
 
 
@@ -101,14 +102,27 @@ def read_snapshot(spark: SparkSession, table_dir: str) -> DataFrame | None:
     return spark.read.parquet(path) if path else None
 
 
-def write_snapshot(df: DataFrame, table_dir: str) -> str:
+def write_snapshot(df: DataFrame, table_dir: str, note: str | None = None) -> str:
     """Write ``df`` as the next snapshot of the table and return its path.
 
     The previous snapshot stays readable until this one has committed, so ``df`` may be computed
-    from it."""
+    from it.  ``note`` (for example the batch the snapshot applied) is stored beside the snapshot
+    and only counts once the snapshot has committed."""
     spark = df.sparkSession
     versions = _snapshots(spark, table_dir)
     nxt = (versions[-1] + 1) if versions else 1
     path = f"{table_dir}/{_SNAPSHOT_PREFIX}{nxt:08d}"
+    if note is not None:
+        fs.write_text(spark, f"{path}.note", note)
     df.write.mode("overwrite").parquet(path)
     return path
+
+
+def snapshot_notes(spark: SparkSession, table_dir: str) -> list[str]:
+    """Notes of the committed snapshots, oldest first."""
+    notes = []
+    for v in _snapshots(spark, table_dir):
+        text = fs.read_text(spark, f"{table_dir}/{_SNAPSHOT_PREFIX}{v:08d}.note")
+        if text is not None:
+            notes.append(text)
+    return notes

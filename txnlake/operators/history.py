@@ -249,11 +249,11 @@ def audit_history(history: DataFrame, keys: list[str]) -> DataFrame:
         .distinct()
         .withColumn("problem", F.lit("overlap"))
     )
-    starts = h.select(*keys, F.col(VALID_FROM).alias("_start")).distinct()
-    ends = h.where(F.col(VALID_TO).isNotNull()).withColumn("_latest_from", F.max(VALID_FROM).over(by_key))
+    starts = h.select(*[F.col(k).alias(f"_s_{k}") for k in keys], F.col(VALID_FROM).alias("_start")).distinct()
+    ends = h.withColumn("_latest_from", F.max(VALID_FROM).over(by_key)).where(F.col(VALID_TO).isNotNull())
     gap = (
         ends.where(F.col("_latest_from") > F.col(VALID_FROM))
-        .join(starts, [*[ends[k] == starts[k] for k in keys], ends[VALID_TO] == starts["_start"]], "left_anti")
+        .join(starts, [*[F.col(k) == F.col(f"_s_{k}") for k in keys], F.col(VALID_TO) == F.col("_start")], "left_anti")
         .select(*keys)
         .distinct()
         .withColumn("problem", F.lit("gap"))

@@ -21,6 +21,7 @@ from ..functions.timeparts import date_literal, utc_date, utc_midnight, utc_mont
 from ..operators.history import scd2_current, version_pairs
 from ..operators.ordered import dense_rank_within, previous_row, running_total
 from ..schemas import CHANNELS, CREDIT_LABEL, MONEY_SUM, VALID_FROM, VALID_TO
+from ..session import work_root
 
 ALERT_ABOVE = 50_000
 
@@ -95,6 +96,10 @@ def segment_ranking(fact: DataFrame, customer_history: DataFrame) -> DataFrame:
     """Dense rank of each customer's total amount within its current segment, largest first."""
     current = scd2_current(customer_history).select("customer_id", "customer_name", "segment")
     totals = customer_totals(fact).join(current, "customer_id")
+    # The ranking reads the per-customer totals in several branches; checkpointing them (one row
+    # per customer, to the shared checkpoint folder) saves re-aggregating the fact for each.
+    work_root(fact.sparkSession)
+    totals = totals.checkpoint()
     ranked = dense_rank_within(totals, ["segment"], "total_amount", "segment_rank", descending=True)
     return ranked.select("segment", "customer_id", "customer_name", "total_amount", "segment_rank")
 

@@ -20,6 +20,7 @@ the session.
 from __future__ import annotations
 
 import threading
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -134,23 +135,28 @@ class Lake:
             rejects = self.spark.read.parquet(rejected_part)
             append_table(rejects, self.path("silver", "quarantine", raw_name))
 
+    def _silver_transactions(self, rules: DataFrame) -> None:
+        self._check_and_store("txn_landing", silver.validated(self.raw("txn_landing"), load_rules(rules, "txn_landing")))
+
+    def _silver_register(self, rules: DataFrame, raw_name: str, key: str, tracked: list[str]) -> None:
+        self._check_and_store(raw_name, silver.validated(self.raw(raw_name), load_rules(rules, raw_name)))
+        history, conflicts = silver.history_from_extracts(self.checked(raw_name), key, tracked)
+        overwrite_table(history, self.path("silver", f"{_short(raw_name)}_history"))
+        if not conflicts.isEmpty():
+            append_table(conflicts, self.path("silver", "quarantine", raw_name))
+
     def _run(self, processed_at) -> None:
         spark = self.spark
         rules = self.raw("quality_rules")
-
-        txn_rules = load_rules(rules, "txn_landing")
-        self._check_and_store("txn_landing", silver.validated(self.raw("txn_landing"), txn_rules))
-
-        for raw_name, key, tracked in (
-            ("customer_extracts", CUSTOMER_KEY, CUSTOMER_TRACKED),
-            ("account_extracts", ACCOUNT_KEY, ACCOUNT_TRACKED),
-        ):
-            table_rules = load_rules(rules, raw_name)
-            self._check_and_store(raw_name, silver.validated(self.raw(raw_name), table_rules))
-            history, conflicts = silver.history_from_extracts(self.checked(raw_name), key, tracked)
-            overwrite_table(history, self.path("silver", f"{_short(raw_name)}_history"))
-            if not conflicts.isEmpty():
-                append_table(conflicts, self.path("silver", "quarantine", raw_name))
+        # The three silver stages are independent: submitted together, their jobs share the cluster.
+        with ThreadPoolExecutor(max_workers=3) as pool:
+            stages = [
+                pool.submit(self._silver_transactions, rules),
+                pool.submit(self._silver_register, rules, "customer_extracts", CUSTOMER_KEY, CUSTOMER_TRACKED),
+                pool.submit(self._silver_register, rules, "account_extracts", ACCOUNT_KEY, ACCOUNT_TRACKED),
+            ]
+            for stage in stages:
+                stage.result()
 
         fact = gold.transaction_fact(
             self.silver_txns(), self.customer_history(), self.account_history(), ["file_name", "landed_at"]

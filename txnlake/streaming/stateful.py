@@ -17,6 +17,9 @@ from ..functions.money import signed_amount
 from .common import run, with_trigger
 
 ARRIVAL_ORDER = ["landed_at", "file_name", "txn_id", "_cents"]
+# Rows tied on the arrival columns are interchangeable; the type breaks remaining ties so that the
+# booked balances are reproducible.
+BALANCE_ORDER = ARRIVAL_ORDER + ["txn_type"]
 
 
 def _cents(col: str = "amount"):
@@ -42,7 +45,7 @@ def booked_balance_stream(fact_rows: DataFrame, sink_dir: str, checkpoint_dir: s
 
         balance = state.get[0] if state.exists else 0
         pdf = pd.concat(list(batches), ignore_index=True)
-        pdf = pdf.sort_values(ARRIVAL_ORDER, na_position="first", kind="mergesort")
+        pdf = pdf.sort_values(BALANCE_ORDER, na_position="first", kind="mergesort")
         running = pdf["_signed_cents"].fillna(0).astype("int64").cumsum() + balance
         state.update((int(running.iloc[-1]),))
         out = pdf[["account_id", "txn_id", "txn_ts", "landed_at", "txn_type", "amount"]].copy()

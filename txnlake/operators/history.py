@@ -31,7 +31,7 @@ NULL_KEY_REASON = "null_key"
 
 
 def _differs(left: list[Column], right: list[Column], null_safe: bool = True) -> Column:
-    """True when any pair differs: NULL-safely, or (reference behaviour) only between non-NULLs."""
+    """True when any pair differs: NULL-safely, or (plain comparison) only between non-NULLs."""
     if not left:
         return F.lit(False)
     if null_safe:

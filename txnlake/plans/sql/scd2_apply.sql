@@ -18,7 +18,7 @@ history_before AS (
     FROM before_marked WHERE _opens
 ),
 batch AS (SELECT * FROM cust_clean WHERE batch_id = 'cust-2024-07'),
--- reference comparison: a change only between two non-NULL values
+-- plain comparison: a change only between two non-NULL values
 changed AS (
     SELECT h.customer_id FROM history_before h JOIN batch b ON b.customer_id = h.customer_id
     WHERE h._valid_to IS NULL AND (

@@ -105,16 +105,20 @@ class Lake:
 
     # -- build -------------------------------------------------------------------------------
     @classmethod
-    def build(cls, spark: SparkSession, source_dir: str, processed_at=PROCESSED_AT) -> "Lake":
-        """Build (or reuse, within the session) the lake for a raw folder."""
+    def build(cls, spark: SparkSession, source_dir: str, processed_at=PROCESSED_AT, lake_dir: str | None = None) -> "Lake":
+        """Build (or reuse, within the session) the lake for a raw folder.
+
+        ``lake_dir`` names where the tables go; by default a new folder under the shared work
+        folder.  A complete lake already in ``lake_dir`` is opened instead of rebuilt."""
         use_lake_conventions(spark)
-        key = (spark.sparkContext.applicationId, source_dir.rstrip("/"), str(processed_at))
+        key = (spark.sparkContext.applicationId, source_dir.rstrip("/"), str(processed_at), lake_dir)
         with _lock:
             lake = _lakes.get(key)
             if lake is not None and fs.exists(spark, lake.path("_COMPLETE")):
                 return lake
-            lake = cls(spark, new_work_dir(spark, "lake"), source_dir.rstrip("/"))
-            lake._run(processed_at)
+            lake = cls(spark, lake_dir or new_work_dir(spark, "lake"), source_dir.rstrip("/"))
+            if not fs.exists(spark, lake.path("_COMPLETE")):
+                lake._run(processed_at)
             _lakes[key] = lake
             return lake
 

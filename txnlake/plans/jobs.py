@@ -55,41 +55,50 @@ def validate_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def validate_customer_extracts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every customer extract row with its verdict and reasons."""
     return _lake(spark, source_dir).checked("customer_extracts")
 
 
 def validate_account_extracts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every account extract row with its verdict and reasons."""
     return _lake(spark, source_dir).checked("account_extracts")
 
 
 def customer_history_scd2(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Type-2 history of the customer register from the valid rows of every extract."""
     return _lake(spark, source_dir).customer_history()
 
 
 def account_history_scd2(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Type-2 history of the account register from the valid rows of every extract."""
     return _lake(spark, source_dir).account_history()
 
 
 def flag_violations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Landed transactions flagged by three rules, undetermined rows flagged too."""
     rules = _rules(spark, source_dir, "txn_landing", active_only=False, names=UNKNOWN_RULES)
     return _flag(_raw(spark, source_dir, "txn_landing"), rules, on_unknown="quarantine")
 
 
 def rejection_reasons(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Landed transactions with the names of every rule (active or not) they break."""
     rules = _rules(spark, source_dir, "txn_landing", active_only=False)
     return _reasons(_raw(spark, source_dir, "txn_landing"), rules)
 
 
 def valid_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Landed transactions passing three rules, undetermined rows dropped."""
     rules = _rules(spark, source_dir, "txn_landing", active_only=False, names=UNKNOWN_RULES)
     return _valid(_raw(spark, source_dir, "txn_landing"), rules, on_unknown="drop")
 
 
 def quarantine_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Account extract rows breaking an active rule, with reasons."""
     return _quarantine(_raw(spark, source_dir, "account_extracts"), _rules(spark, source_dir, "account_extracts"))
 
 
 def quality_counts_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Accepted, quarantined and undetermined counts per raw table under its active rules."""
     out = None
     for table in ("txn_landing", "customer_extracts", "account_extracts"):
         counts = quality_counts(_raw(spark, source_dir, table), _rules(spark, source_dir, table))
@@ -99,11 +108,13 @@ def quality_counts_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def add_lineage_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Landed transactions stamped with the lineage of a fixed run."""
     batch_id, run_ts = LINEAGE_RUN
     return add_lineage(_raw(spark, source_dir, "txn_landing"), batch_id, run_ts)
 
 
 def add_row_hash_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customer extract rows with their SHA-256 fingerprint."""
     return add_row_hash(_raw(spark, source_dir, "customer_extracts"))
 
 
@@ -119,6 +130,7 @@ def _extract_time(extracts: DataFrame, batch_id: str):
 
 
 def scd2_init_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """First load of the customer history from the first extract, rows taken as they come."""
     extracts = _raw(spark, source_dir, "customer_extracts")
     first = extracts.where(F.col("batch_id") == FIRST_EXTRACT)
     return scd.scd2_init(first, _extract_time(extracts, FIRST_EXTRACT), HISTORY_COLUMNS)
@@ -135,40 +147,48 @@ def _history_before(lake: Lake, batch_id: str) -> tuple[DataFrame, DataFrame, ob
 
 
 def scd2_changes_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows of the July 2024 extract that change a customer's current version."""
     history, batch, _ = _history_before(_lake(spark, source_dir), APPLIED_EXTRACT)
     return scd.scd2_changes(history, batch, [CUSTOMER_KEY], CUSTOMER_TRACKED)
 
 
 def scd2_apply_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The customer history after merging the July 2024 extract with a plain (not NULL-safe) comparison."""
     history, batch, at = _history_before(_lake(spark, source_dir), APPLIED_EXTRACT)
     return scd.scd2_apply(history, batch.select(*HISTORY_COLUMNS), [CUSTOMER_KEY], CUSTOMER_TRACKED, at, null_safe=False)
 
 
 def scd2_current_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Current version of every customer."""
     return scd.scd2_current(_lake(spark, source_dir).customer_history()).select(*HISTORY_COLUMNS, VALID_FROM)
 
 
 def scd2_as_of_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The customer dimension as it stood at 2024-01-01 02:00 UTC."""
     return scd.scd2_as_of(_lake(spark, source_dir).customer_history(), AS_OF_INSTANT).select(
         *HISTORY_COLUMNS, VALID_FROM, VALID_TO
     )
 
 
 def customer_extract_diff(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each customer key of each extract classified against the previous extract."""
     lake = _lake(spark, source_dir)
     clean, _ = silver.history_input(lake.checked("customer_extracts"), CUSTOMER_KEY)
     return reports.extract_diff(clean, CUSTOMER_KEY, CUSTOMER_TRACKED, lake.raw("customer_extracts"))
 
 
 def customer_change_log(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Attribute-level change log of the customer history."""
     return scd.change_log(_lake(spark, source_dir).customer_history(), [CUSTOMER_KEY], CUSTOMER_TRACKED)
 
 
 def segment_migration_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers moving between segments at each extract."""
     return analytics.segment_migration_matrix(_lake(spark, source_dir).customer_history())
 
 
 def segment_population_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers per segment at the start of every month of 2023 and 2024."""
     return analytics.segment_population_monthly(_lake(spark, source_dir).customer_history(), "2023-01-01", "2024-12-01")
 
 
@@ -176,14 +196,17 @@ def segment_population_monthly(spark: SparkSession, source_dir: str) -> DataFram
 
 
 def transaction_fact(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The gold fact: valid transactions with current customer and account attributes."""
     return _lake(spark, source_dir).fact()
 
 
 def customer_features(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per-customer behaviour features over the fact."""
     return _lake(spark, source_dir).features()
 
 
 def transaction_fact_as_of(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The fact with the dimension versions valid at each transaction's time."""
     lake = _lake(spark, source_dir)
     return gold.transaction_fact_as_of(lake.silver_txns(), lake.customer_history(), lake.account_history())
 
@@ -192,70 +215,86 @@ def transaction_fact_as_of(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def monthly_moving_average(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly total per customer and its mean over the last three active months."""
     return analytics.monthly_moving_average(_lake(spark, source_dir).fact())
 
 
 def amount_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Transactions above three times their customer's mean amount."""
     return analytics.amount_anomalies(_lake(spark, source_dir).fact())
 
 
 def amount_anomalies_with_stddev(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Amount anomalies with the customer's standard deviation and z-score."""
     return analytics.amount_anomalies(_lake(spark, source_dir).fact(), with_stddev=True)
 
 
 def transaction_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Minutes since the same customer's previous transaction."""
     return analytics.transaction_gaps(_lake(spark, source_dir).fact())
 
 
 def segment_ranking(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Dense rank of customers by total amount within their current segment."""
     lake = _lake(spark, source_dir)
     return analytics.segment_ranking(lake.fact(), lake.customer_history())
 
 
 def top_customers_per_segment(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten highest ranks of each segment."""
     return analytics.top_customers_per_segment(segment_ranking(spark, source_dir))
 
 
 def inactive_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Current customers idle for more than 90 days before 2025-01-01, or never active."""
     lake = _lake(spark, source_dir)
     return analytics.inactive_customers(lake.fact(), lake.customer_history(), AS_OF_DATE)
 
 
 def running_balance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cumulative signed amount per account after each transaction."""
     return analytics.running_balance(_lake(spark, source_dir).fact())
 
 
 def monthly_risk_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly distinct transactions and customers, volume, mean and alerts per segment."""
     return analytics.monthly_risk_summary(_lake(spark, source_dir).fact())
 
 
 def high_value_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Transactions above 50,000 with customer context."""
     return analytics.high_value_alerts(_lake(spark, source_dir).fact())
 
 
 def daily_account_balances(spark: SparkSession, source_dir: str) -> DataFrame:
+    """End-of-day balance per account for every day it moved."""
     return analytics.daily_account_balances(_lake(spark, source_dir).fact())
 
 
 def monthly_segment_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Volume by month, segment and channel with subtotals and a grand total."""
     return analytics.monthly_segment_rollup(_lake(spark, source_dir).fact())
 
 
 def monthly_channel_pivot(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per month with each channel's amount side by side."""
     return analytics.monthly_channel_pivot(_lake(spark, source_dir).fact())
 
 
 def account_balance_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Reported balance of each current account against the net of its transactions."""
     lake = _lake(spark, source_dir)
     return analytics.account_balance_reconciliation(lake.fact(), lake.account_history())
 
 
 def fact_orphan_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fact rows with unknown customer, unknown account or an account owned by someone else."""
     lake = _lake(spark, source_dir)
     return analytics.fact_orphan_report(lake.fact(), lake.customer_history(), lake.account_history())
 
 
 def customer_profile_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One profile row per current customer."""
     lake = _lake(spark, source_dir)
     ranking = analytics.segment_ranking(lake.fact(), lake.customer_history())
     return analytics.customer_profile_snapshot(
@@ -264,11 +303,13 @@ def customer_profile_snapshot(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 def fraud_rate_by_segment(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly share of transactions reported and confirmed as fraud, per segment."""
     lake = _lake(spark, source_dir)
     return analytics.fraud_rate_by_segment(lake.fact(), lake.raw("fraud_reports"))
 
 
 def anomaly_hit_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Confirmed-fraud share among anomaly-flagged transactions and among the rest."""
     lake = _lake(spark, source_dir)
     return analytics.anomaly_hit_rate(lake.fact(), lake.raw("fraud_reports"))
 
@@ -277,27 +318,33 @@ def anomaly_hit_rate(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def quarantine_reason_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rejected transactions per broken rule and landing month."""
     lake = _lake(spark, source_dir)
     return reports.quarantine_reason_summary(lake.checked("txn_landing"), _rules(spark, source_dir, "txn_landing"))
 
 
 def ingest_batch_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per landing file: rows read, accepted, quarantined, distinct, landing window."""
     return reports.ingest_batch_audit(_lake(spark, source_dir).checked("txn_landing"))
 
 
 def conflicting_transaction_ids(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Transaction ids delivered with different contents."""
     return reports.conflicting_transaction_ids(_raw(spark, source_dir, "txn_landing"))
 
 
 def transactions_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Silver transactions keyed by id, each holding its latest landed version."""
     return reports.merge_latest(None, _lake(spark, source_dir).silver_txns(), "txn_id", ["landed_at", "file_name", "amount"])
 
 
 def late_arrivals_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per transaction month, valid rows and amount landed after the month closed."""
     return reports.late_arrivals_by_month(_lake(spark, source_dir).silver_txns())
 
 
 def landing_freshness(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per landing day: rows, rows a day behind, future-dated rows and the worst lag."""
     return reports.landing_freshness(_raw(spark, source_dir, "txn_landing"))
 
 
@@ -305,18 +352,22 @@ def landing_freshness(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def approx_monthly_active_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly distinct transactions and customers per segment from HLL sketches."""
     return sketches.monthly_active_sketch_summary(_lake(spark, source_dir).fact())
 
 
 def approx_amount_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate amount quantiles per segment."""
     return sketches.amount_quantiles_by_segment(_lake(spark, source_dir).fact())
 
 
 def approx_top_accounts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Accounts carrying more than 1% of the fact rows, with approximate counts."""
     return sketches.heavy_hitters(_lake(spark, source_dir).fact(), "account_id", "approx_rows")
 
 
 def fraud_scoring_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Train the fraud score on rows before July 2024 and score the later rows."""
     lake = _lake(spark, source_dir)
     return fraud.train_and_score(
         lake.fact(),

@@ -20,7 +20,8 @@ from ..operators.quality import quarantine_rows as _quarantine
 from ..operators.quality import rejection_reasons as _reasons
 from ..operators.quality import valid_rows as _valid
 from ..schemas import CUSTOMER_KEY, CUSTOMER_TRACKED, VALID_FROM, VALID_TO
-from ..session import use_lake_conventions
+from ..session import new_work_dir, use_lake_conventions
+from ..sources.tables import read_snapshot, write_snapshot
 from . import analytics, fraud, gold, reports, silver
 from .lake import PROCESSED_AT, Lake, read_raw
 
@@ -29,6 +30,7 @@ LINEAGE_RUN = ("run-0001", "2025-01-02T03:04:05+00:00")
 FIRST_EXTRACT = "cust-2023-01"
 APPLIED_EXTRACT = "cust-2024-07"
 AS_OF_INSTANT = "2024-01-01T02:00:00+00:00"
+UPSERT_ORDER = ["landed_at", "file_name", "amount"]
 UNKNOWN_RULES = ["txn_non_positive_amount", "txn_unknown_type", "txn_time_after_landing"]
 HISTORY_COLUMNS = [CUSTOMER_KEY, *CUSTOMER_TRACKED]
 
@@ -154,8 +156,14 @@ def scd2_changes_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def scd2_apply_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """The customer history after merging the July 2024 extract with a plain (not NULL-safe) comparison."""
-    history, batch, at = _history_before(_lake(spark, source_dir), APPLIED_EXTRACT)
-    return scd.scd2_apply(history, batch.select(*HISTORY_COLUMNS), [CUSTOMER_KEY], CUSTOMER_TRACKED, at, null_safe=False)
+    lake = _lake(spark, source_dir)
+    history, batch, at = _history_before(lake, APPLIED_EXTRACT)
+    table = new_work_dir(spark, "customer-history")
+    write_snapshot(history, table)
+    before = read_snapshot(spark, table)
+    merged = scd.scd2_apply(before, batch.select(*HISTORY_COLUMNS), [CUSTOMER_KEY], CUSTOMER_TRACKED, at, null_safe=False)
+    write_snapshot(merged, table)  # the next snapshot: a path other than the one read
+    return read_snapshot(spark, table)
 
 
 def scd2_current_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -335,7 +343,8 @@ def conflicting_transaction_ids(spark: SparkSession, source_dir: str) -> DataFra
 
 def transactions_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     """Silver transactions keyed by id, each holding its latest landed version."""
-    return reports.merge_latest(None, _lake(spark, source_dir).silver_txns(), "txn_id", ["landed_at", "file_name", "amount"])
+    table = new_work_dir(spark, "silver-transactions")
+    return reports.upsert_latest(_lake(spark, source_dir).silver_txns(), table, "txn_id", UPSERT_ORDER)
 
 
 def late_arrivals_by_month(spark: SparkSession, source_dir: str) -> DataFrame:

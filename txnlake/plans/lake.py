@@ -5,7 +5,8 @@
 ``silver/txn_checked``       every landed transaction with ``_rejected`` / ``_rejection_reasons``,
                              written once, partitioned by ``_rejected``: the ``_rejected=false``
                              part is the silver transactions table, so checking costs one pass;
-``silver/customer_checked``  the same for customer extracts (and ``account_checked``);
+``silver/customer_checked``  the same for customer extracts (and ``account_checked``), with the
+                             accepted and quarantined counts per extract in ``*_quality_counts``;
 ``silver/customer_history``  type-2 history of the customer register (and ``account_history``);
 ``silver/quarantine/<raw>``  rejected rows with reasons, appended (no folder when none fail);
 ``gold/fact``                the enriched transaction fact (plus ``file_name``/``landed_at``
@@ -99,6 +100,10 @@ class Lake:
     def features(self) -> DataFrame:
         return self.spark.read.parquet(self.path("gold", "customer_features"))
 
+    def quality_counts(self, raw_name: str) -> DataFrame:
+        """Accepted and quarantined rows per extract (registers only)."""
+        return self.spark.read.parquet(self.path("silver", f"{_short(raw_name)}_quality_counts"))
+
     def quarantine(self, raw_name: str) -> DataFrame | None:
         path = self.path("silver", "quarantine", raw_name)
         return self.spark.read.parquet(path) if fs.exists(self.spark, path) else None
@@ -144,6 +149,11 @@ class Lake:
 
     def _silver_register(self, rules: DataFrame, raw_name: str, key: str, tracked: list[str]) -> None:
         self._check_and_store(raw_name, silver.validated(self.raw(raw_name), load_rules(rules, raw_name)))
+        # Accepted and quarantined rows per extract, from the stored checked rows.
+        per_batch = self.checked(raw_name).groupBy("batch_id").agg(
+            F.count_if(~F.col(REJECTED)).alias("accepted"), F.count_if(F.col(REJECTED)).alias("quarantined")
+        )
+        overwrite_table(per_batch, self.path("silver", f"{_short(raw_name)}_quality_counts"))
         history, conflicts = silver.history_from_extracts(self.checked(raw_name), key, tracked)
         overwrite_table(history, self.path("silver", f"{_short(raw_name)}_history"))
         if not conflicts.isEmpty():

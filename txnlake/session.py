@@ -45,8 +45,11 @@ def work_root(spark: SparkSession) -> str:
     """
     with _lock:
         configured = spark.conf.get("spark.checkpoint.dir", None)
-        if not configured:
-            configured = spark.sparkContext.getCheckpointDir()
+        context_dir = spark.sparkContext.getCheckpointDir()
+        if configured and not context_dir:
+            # Named in the session only: register it so that DataFrame.checkpoint() works too.
+            spark.sparkContext.setCheckpointDir(configured)
+        configured = configured or context_dir
         if configured:
             return configured.rstrip("/")
         if not _is_local(spark):

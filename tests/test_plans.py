@@ -41,3 +41,11 @@ def test_filters_reach_the_scan(spark, source):
 def test_ordered_scans_partition_by_sub_range(spark, source):
     plan = _plan(jobs.running_balance(spark, source))
     assert "_split" in plan and "Window" in plan
+
+
+GROUPED_JOBS = [j for j in JOBS if j != "fact_orphan_report"]  # that one is a global total by design
+
+
+@pytest.mark.parametrize("name", GROUPED_JOBS)
+def test_no_single_partition_exchange(spark, source, name):
+    assert "SinglePartition" not in _plan(getattr(jobs, name)(spark, source))

@@ -60,13 +60,35 @@ def append_table(df: DataFrame, path: str, partition_by: list[str] | None = None
     writer.parquet(path)
 
 
+def _input_roots(df: DataFrame) -> list[str] | None:
+    """Root folders of the file relations the plan reads (plan metadata only, no file listing);
+    None when the plan cannot be inspected."""
+    try:
+        leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves().iterator()
+        roots = []
+        while leaves.hasNext():
+            leaf = leaves.next()
+            if leaf.getClass().getSimpleName() != "LogicalRelation":
+                continue
+            relation = leaf.relation()
+            if relation.getClass().getSimpleName() != "HadoopFsRelation":
+                continue
+            paths = relation.location().rootPaths().iterator()
+            while paths.hasNext():
+                roots.append(str(paths.next().toUri()).rstrip("/"))
+        return roots
+    except Exception:
+        return None
+
+
 def _reads_path(df: DataFrame, path: str) -> bool:
+    """Whether ``df`` reads ``path``, a folder inside it, or a folder containing it."""
     spark = df.sparkSession
     target = fs.qualified(spark, path).rstrip("/")
-    for f in df.inputFiles():
-        if f == target or f.startswith(target + "/"):
-            return True
-    return False
+    roots = _input_roots(df)
+    if roots is None:
+        roots = df.inputFiles()
+    return any(r == target or r.startswith(target + "/") or target.startswith(r + "/") for r in roots)
 
 
 def overwrite_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.money import mean_as_double, signed_amount
-from ..functions.timeparts import date_literal, utc_date, utc_midnight, utc_month
+from ..functions.timeparts import date_literal, utc_date, utc_midnight, utc_month, utc_timestamp
 from ..operators.history import scd2_current, version_pairs
 from ..operators.ordered import dense_rank_within, previous_row, running_total
 from ..schemas import CHANNELS, CREDIT_LABEL, MONEY_SUM, VALID_FROM, VALID_TO
@@ -352,3 +352,13 @@ def segment_population_monthly(customer_history: DataFrame, first_month: str, la
         F.count(F.lit(1)).alias("customers")
     )
 
+
+
+def status_durations(account_history: DataFrame, as_of) -> DataFrame:
+    """Seconds each account spent in each status, from its history up to ``as_of`` (an open
+    version counts until then; time after ``as_of`` is not counted)."""
+    end = F.least(F.coalesce(F.col(VALID_TO), utc_timestamp(as_of)), utc_timestamp(as_of))
+    seconds = F.greatest(F.unix_seconds(end) - F.unix_seconds(VALID_FROM), F.lit(0))
+    return account_history.groupBy("account_id", "status").agg(
+        F.count(F.lit(1)).alias("versions"), F.sum(seconds).alias("seconds_in_status")
+    )

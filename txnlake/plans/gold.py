@@ -121,6 +121,13 @@ def customer_features(fact: DataFrame, processed_at, high_value: int = HIGH_VALU
     return finish_features(feature_state(fact, high_value), processed_at)
 
 
+def customer_features_as_of(fact: DataFrame, at, high_value: int = HIGH_VALUE) -> DataFrame:
+    """Features from the transactions strictly before ``at``, stamped with ``at``: what a model
+    trained at that instant could have known, so training rows never see later activity."""
+    cutoff = utc_timestamp(at)
+    return finish_features(feature_state(fact.where(F.col("txn_ts") < cutoff), high_value), at)
+
+
 def upsert_features(fact_batch: DataFrame, batch_id: str, table_dir: str, processed_at,
                     high_value: int = HIGH_VALUE) -> DataFrame:
     """Merge a new batch of fact rows into the stored features instead of recomputing history.

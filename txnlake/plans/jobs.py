@@ -386,3 +386,17 @@ def fraud_scoring_model(spark: SparkSession, source_dir: str) -> DataFrame:
         lake.path("gold", "fraud_features"),
     )
 
+
+
+FEATURES_CUTOFF = "2024-07-01T00:00:00+00:00"
+STATUS_AS_OF = "2025-01-01T00:00:00+00:00"
+
+
+def customer_features_as_of(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per-customer features from the transactions before 2024-07-01 UTC, for training models."""
+    return gold.customer_features_as_of(_lake(spark, source_dir).fact(), FEATURES_CUTOFF)
+
+
+def account_status_durations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Seconds each account spent in each status up to 2025-01-01 UTC, from the account history."""
+    return analytics.status_durations(_lake(spark, source_dir).account_history(), STATUS_AS_OF)

@@ -89,3 +89,28 @@ def test_first_arrivals_pass_each_id_once(spark, tmp_path):
     assert len(out) == 36 and len({r.txn_id for r in out}) == 36
     firsts = {r[0]: r[4] for r in _rows()}
     assert all(r.amount == firsts[r.txn_id] for r in out)
+
+
+def test_daily_totals_drop_rows_after_their_day_closed(spark, tmp_path):
+    # Made-up valid transactions arriving in three chunks with a one-day allowed lateness.
+    def row(i, day, hour=12):
+        return (f"T{i}", 1, 1, dt.datetime(2024, 3, day, hour), Decimal("10.00"), "DEBITO", "PIX", "n", "S",
+                "CORRENTE", Decimal(0), "f", dt.datetime(2024, 3, 20))
+
+    chunks = [
+        [row(1, 1), row(2, 1), row(3, 2)],  # watermark after this chunk: 2 Mar 12:00 - 1 day
+        [row(4, 5), row(5, 1, 23)],  # 1 Mar is still open when this arrives (watermark 1 Mar 12:00)
+        [row(6, 2, 1), row(7, 9)],  # watermark now 4 Mar 12:00: 2 Mar is closed, T6 is dropped
+        [row(8, 10)],  # moves the watermark to 8 Mar 12:00, closing 5 Mar
+    ]
+    schema = spark.createDataFrame([], FACT_SCHEMA).schema
+    source, sink, ckpt = str(tmp_path / "source"), str(tmp_path / "daily"), str(tmp_path / "ckpt")
+    os.makedirs(source)
+    for i, rows in enumerate(chunks):
+        staged = str(tmp_path / f"staged{i}")
+        spark.createDataFrame(rows, FACT_SCHEMA).coalesce(1).write.parquet(staged)
+        name = [n for n in os.listdir(staged) if n.startswith("part-")][0]
+        os.rename(os.path.join(staged, name), os.path.join(source, f"chunk{i}.parquet"))
+        sjobs.daily_totals_watermarked_stream(spark.readStream.schema(schema).parquet(source), sink, ckpt, lateness="1 day")
+    out = {(r.day.isoformat(), r.txn_rows) for r in spark.read.parquet(sink).collect()}
+    assert out == {("2024-03-01", 3), ("2024-03-02", 1), ("2024-03-05", 1)}

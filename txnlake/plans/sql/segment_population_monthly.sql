@@ -1,8 +1,8 @@
 WITH
 -- include: customer_history
 , instants AS (
-    SELECT unnest(generate_series(TIMESTAMPTZ '2023-01-01 00:00:00+00', TIMESTAMPTZ '2024-12-01 00:00:00+00',
-                                  INTERVAL 1 MONTH)) AS as_of
+    SELECT timezone('UTC', unnest(generate_series(TIMESTAMP '2023-01-01 00:00:00', TIMESTAMP '2024-12-01 00:00:00',
+                                                  INTERVAL 1 MONTH))) AS as_of
 )
 SELECT i.as_of, h.segment, count(*) AS customers
 FROM instants i JOIN customer_history h

@@ -1,3 +1,5 @@
+"""Analytics on small rows made up for each test (ids, amounts and dates are invented)."""
+
 import datetime as dt
 from decimal import Decimal
 

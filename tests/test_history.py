@@ -1,3 +1,5 @@
+"""SCD2 operators on small extracts made up for the tests."""
+
 import datetime as dt
 
 import pytest

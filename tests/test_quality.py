@@ -1,3 +1,5 @@
+"""Quality rules on small rows made up for the tests."""
+
 from decimal import Decimal
 
 from txnlake.operators.quality import (

@@ -34,6 +34,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--out", help="write the result as Parquet here (replaced)")
     parser.add_argument("--show", type=int, default=20, help="rows to print when --out is not given")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
+    parser.add_argument("--ui", action="store_true", help="serve Spark's web UI while the job runs")
     args = parser.parse_args(argv)
     registry = available_jobs()
     if args.list or not args.job:
@@ -42,7 +43,8 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if args.job not in registry or not args.raw_folder:
         parser.error(f"unknown job {args.job!r} or missing RAW_FOLDER (see --list)")
-    spark = SparkSession.builder.appName(f"txnlake-{args.job}").getOrCreate()
+    builder = SparkSession.builder.appName(f"txnlake-{args.job}")
+    spark = builder.config("spark.ui.enabled", "true" if args.ui else "false").getOrCreate()
     result: DataFrame = registry[args.job](spark, args.raw_folder)
     if args.out:
         result.write.mode("overwrite").parquet(args.out)

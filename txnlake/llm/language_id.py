@@ -183,7 +183,7 @@ def _prediction(text: Column, network: Network | None) -> Column:
     @F.arrow_udf("struct<lang: string, score: double>")
     def predicted(texts: pa.Array) -> pa.Array:
         names, scores = [], []
-        for _, some in slices(texts):
+        for _, some in slices(texts, 4 << 20):
             chance = classify(network, some) if network else np.zeros((len(some), 1))
             for text, row in zip(some, chance):
                 best = int(row.argmax())
@@ -196,10 +196,16 @@ def _prediction(text: Column, network: Network | None) -> Column:
 
 
 def learn(labelled: DataFrame, documents: int = TRAINING_DOCUMENTS) -> Network | None:
-    """Train on at most ``documents`` rows of ``labelled`` (``doc_id``, ``text``, ``lang``), chosen by a hash of
-    ``doc_id``; rows without text or language are ignored.  None if no row is left."""
-    usable = labelled.where("text IS NOT NULL AND lang IS NOT NULL AND length(text) BETWEEN 1 AND 100000")
-    sample = usable.orderBy(F.xxhash64("doc_id"), "doc_id").select("text", "lang").limit(documents).collect()
+    """Train on about ``documents`` rows of ``labelled`` (``doc_id``, ``text``, ``lang``), or all if there are fewer.
+
+    Rows are chosen by a hash of ``doc_id``, so that only the sample reaches the driver; rows without text or
+    language, and texts of over 100,000 characters, are ignored.  None if no row is left."""
+    known = labelled.where("lang IS NOT NULL")
+    parts = 1 << 30
+    share = int(parts * min(1.0, documents / max(1, known.count())))
+    chosen = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(parts)) < share)
+    sample = chosen.where("length(text) BETWEEN 1 AND 100000").select("doc_id", "text", "lang").collect()
+    sample.sort(key=lambda r: (str(r.doc_id), r.text))
     return train([r.text for r in sample], [r.lang for r in sample]) if sample else None
 
 

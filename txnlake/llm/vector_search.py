@@ -59,9 +59,9 @@ def _gathered(vectors: DataFrame, parts: int, id_type: str) -> DataFrame:
     """Rows ``part``, ``ids``, ``values``: the vectors of each partition as one block, longest first."""
 
     def block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.Table.from_batches(batches)
-        if table.num_rows:
-            table = table.sort_by([("weight", "descending"), ("id", "ascending")]).combine_chunks()
+        held = [b for b in batches if b.num_rows]
+        if held:
+            table = pa.Table.from_batches(held).sort_by([("weight", "descending"), ("id", "ascending")]).combine_chunks()
             for k, at in enumerate(range(0, table.num_rows, VECTORS_PER_CHUNK)):
                 some = table.slice(at, VECTORS_PER_CHUNK).combine_chunks()
                 values = some.column("v").combine_chunks().flatten()

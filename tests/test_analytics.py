@@ -107,3 +107,14 @@ def test_daily_closing_balance(spark):
     out = analytics.daily_account_balances(_fact(spark, rows)).orderBy("day").collect()
     assert [(r.day_rows, r.day_net, r.closing_balance) for r in out] == [
         (2, Decimal(70), Decimal(70)), (1, Decimal(20), Decimal(90))]
+
+
+def test_anomaly_ratio_is_rounded_once(spark):
+    import datetime as dt
+    from decimal import Decimal
+
+    # Made up: the exact ratio is 3.12499997.
+    amounts = ["781250.00", "72916.67", "72916.67", "72916.67"]
+    rows = [(f"T{i}", 1, dt.datetime(2024, 1, 1), Decimal(a)) for i, a in enumerate(amounts)]
+    fact = spark.createDataFrame(rows, "txn_id string, customer_id long, txn_ts timestamp, amount decimal(18,2)")
+    assert [r.ratio for r in analytics.amount_anomalies(fact).collect()] == [3.12]

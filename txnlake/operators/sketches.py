@@ -3,17 +3,11 @@
 * distinct counts use HyperLogLog sketches (``hll_sketch_agg``) kept per day and segment; a month
   is the union of its days' sketches (``hll_union_agg``), so new days only add sketches;
 * quantiles use ``percentile_approx`` (a Greenwald-Khanna summary merged across partitions);
-* heavy hitters use a Misra-Gries summary per partition: each task keeps at most ``k`` counters
-  over Arrow batches, the summaries are summed by key, and every count is a lower bound within
-  ``rows / (k + 1)`` of the truth.  The shuffle carries at most ``k`` rows per task.
+* heavy hitters use ``approx_top_k``, a frequent-items summary of fixed size per task.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,7 +20,8 @@ HLL_LG_K = 14  # 16,384 registers: about 0.8% relative standard error
 def daily_sketches(fact: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
     """Per (UTC day, segment): HLL sketches of transaction ids and customers, and exact sums."""
     return fact.groupBy(utc_date("txn_ts").alias("day"), "segment").agg(
-        F.hll_sketch_agg(F.col("txn_id"), lg_k).alias("txn_sketch"),
+        # Hashed first: the sketch passes over empty texts, which are ids like any other.
+        F.hll_sketch_agg(F.when(F.col("txn_id").isNotNull(), F.xxhash64("txn_id")), lg_k).alias("txn_sketch"),
         F.hll_sketch_agg(F.col("customer_id"), lg_k).alias("customer_sketch"),
         F.sum("amount").alias("total_amount"),
     )
@@ -67,44 +62,23 @@ def amount_quantiles_by_segment(fact: DataFrame, accuracy: int = 10_000) -> Data
     )
 
 
-def _misra_gries(k: int):
-    def summarize(batches):
-        counter = pd.Series(dtype="float64")
-        nulls = 0
-        for batch in batches:
-            col = batch.column(0)
-            nulls += col.null_count
-            present = pc.drop_null(col)
-            if len(present) == 0:
-                continue
-            vc = pc.value_counts(present)
-            counts = pd.Series(vc.field("counts").to_numpy(), index=vc.field("values").to_numpy(zero_copy_only=False))
-            counter = counts.astype("float64") if counter.empty else counter.add(counts, fill_value=0)
-            if len(counter) > k:
-                cut = np.partition(counter.to_numpy(), -(k + 1))[-(k + 1)]
-                counter = counter[counter > cut] - cut
-        keys = list(counter.index) + ([None] if nulls else [])
-        values = list(counter.to_numpy().astype("int64")) + ([nulls] if nulls else [])
-        yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(values, pa.int64())], ["key", "count"])
-
-    return summarize
-
-
 def heavy_hitters(
-    df: DataFrame,
-    key: str,
-    out: str = "approx_rows",
-    support: float = 0.01,
-    counters: int = 2047,
+    df: DataFrame, key: str, out: str = "approx_rows", support: float = 0.01, tracked: int = 32_768
 ) -> DataFrame:
-    """Keys of a bigint column holding more than ``support`` of the rows, with lower-bound counts.
-
-    Each count is at most ``rows / (counters + 1)`` below the truth; a key is returned when its
-    estimate exceeds ``support * rows`` minus that bound, so every key above the support is
-    returned and none below ``support - 2 / (counters + 1)``.  The row count is read from the
-    table (for Parquet, from file footers)."""
-    total = df.count()
-    bound = total / (counters + 1)
-    summaries = df.select(F.col(key).cast("long")).mapInArrow(_misra_gries(counters), "key long, count long")
-    merged = summaries.groupBy("key").agg(F.sum("count").alias(out))
-    return merged.where(F.col(out) > support * total - bound).select(F.col("key").alias(key), out)
+    """Keys holding more than ``support`` of the rows, with approximate counts; NULL counts as a key.
+
+    Spark's own frequent-items sketch tracks ``tracked`` keys and is merged across tasks.  Its counts are off
+    by at most about ``3.5 / tracked`` of the rows, and keys are returned from that much below the support."""
+    most = int(2 / support)
+    found = df.agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.count_if(F.col(key).isNull()).alias("_nulls"),
+        F.expr(f"approx_top_k(`{key}`, {most}, {tracked})").alias("_top"),
+    )
+    none = F.struct(F.lit(None).cast(df.schema[key].dataType).alias("item"), F.col("_nulls").alias("count"))
+    known = F.filter("_top", lambda t: t.item.isNotNull())
+    rows = found.select("_n", F.explode(F.concat(known, F.array(none))).alias("_t"))
+    least = (support - 3.5 / tracked) * F.col("_n")
+    return rows.where((F.col("_t.count") > least) & (F.col("_t.count") > 0)).select(
+        F.col("_t.item").alias(key), F.col("_t.count").alias(out)
+    )

@@ -122,10 +122,11 @@ def customer_features(fact: DataFrame, processed_at, high_value: int = HIGH_VALU
 
 
 def customer_features_as_of(fact: DataFrame, at, high_value: int = HIGH_VALUE) -> DataFrame:
-    """Features from the transactions strictly before ``at``, stamped with ``at``: what a model
-    trained at that instant could have known, so training rows never see later activity."""
+    """Features from the transactions that happened and had landed strictly before ``at``, stamped with
+    ``at``: what a model trained at that instant could have known.  ``fact`` needs ``landed_at``."""
     cutoff = utc_timestamp(at)
-    return finish_features(feature_state(fact.where(F.col("txn_ts") < cutoff), high_value), at)
+    known = fact.where((F.col("txn_ts") < cutoff) & (F.col("landed_at") < cutoff))
+    return finish_features(feature_state(known, high_value), at)
 
 
 def upsert_features(fact_batch: DataFrame, batch_id: str, table_dir: str, processed_at,

@@ -393,8 +393,8 @@ STATUS_AS_OF = "2025-01-01T00:00:00+00:00"
 
 
 def customer_features_as_of(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Per-customer features from the transactions before 2024-07-01 UTC, for training models."""
-    return gold.customer_features_as_of(_lake(spark, source_dir).fact(), FEATURES_CUTOFF)
+    """Per-customer features from the transactions known before 2024-07-01 UTC, for training models."""
+    return gold.customer_features_as_of(_lake(spark, source_dir).fact_with_lineage(), FEATURES_CUTOFF)
 
 
 def account_status_durations(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -25,8 +25,11 @@ def landing_stream(
     spark: SparkSession, landing_dir: str, fmt: str, schema: StructType, options: dict | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """A stream of the rows of files arriving in ``landing_dir`` (declared schema, no inference)."""
-    opts = {**READ_DEFAULTS.get(fmt, {}), **(options or {})}
+    """A stream of the rows of files arriving in ``landing_dir`` (declared schema, no inference).
+
+    Spark skips new files that are much older than the newest one seen.  Copies keep their times and
+    deliveries run late, so the limit is set beyond any delay."""
+    opts = {"maxFileAge": "36500d", **READ_DEFAULTS.get(fmt, {}), **(options or {})}
     if max_files_per_trigger:
         opts["maxFilesPerTrigger"] = str(max_files_per_trigger)
     return spark.readStream.format(fmt).schema(schema).options(**opts).load(landing_dir)

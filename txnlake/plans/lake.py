@@ -20,6 +20,7 @@ the session.
 
 from __future__ import annotations
 
+import json
 import threading
 from concurrent.futures import ThreadPoolExecutor
 
@@ -73,8 +74,12 @@ class Lake:
 
     def checked(self, raw_name: str) -> DataFrame:
         """Checked rows of a raw table in its column order, then ``_rejected``, reasons."""
-        df = self.spark.read.parquet(self.path("silver", f"{_short(raw_name)}_checked"))
-        cols = [c for c in self.raw(raw_name).columns]
+        raw = self.raw(raw_name)
+        path, cols = self.path("silver", f"{_short(raw_name)}_checked"), raw.columns
+        if not any(name.startswith(f"{REJECTED}=") for name in fs.list_names(self.spark, path)):
+            none = F.lit(None).cast("array<string>").alias(REASONS)
+            return raw.limit(0).select(*cols, F.lit(False).alias(REJECTED), none)
+        df = self.spark.read.parquet(path)
         # Partition values are read back as text; the folder names are true/false.
         return df.select(*cols, (F.col(REJECTED) == F.lit("true")).alias(REJECTED), REASONS)
 
@@ -114,16 +119,22 @@ class Lake:
         """Build (or reuse, within the session) the lake for a raw folder.
 
         ``lake_dir`` names where the tables go; by default a new folder under the shared work
-        folder.  A complete lake already in ``lake_dir`` is opened instead of rebuilt."""
+        folder.  A complete lake already in ``lake_dir`` is opened instead of rebuilt if it was built from
+        the same files with the same settings; any other is refused."""
         use_lake_conventions(spark)
+        inputs = _inputs(spark, source_dir, processed_at)
         key = (spark.sparkContext.applicationId, source_dir.rstrip("/"), str(processed_at), lake_dir)
         with _lock:
             lake = _lakes.get(key)
-            if lake is not None and fs.exists(spark, lake.path("_COMPLETE")):
+            if lake is not None and fs.read_text(spark, lake.path("_COMPLETE")) == inputs:
                 return lake
             lake = cls(spark, lake_dir or new_work_dir(spark, "lake"), source_dir.rstrip("/"))
-            if not fs.exists(spark, lake.path("_COMPLETE")):
+            built_from = fs.read_text(spark, lake.path("_COMPLETE"))
+            if built_from is None:
                 lake._run(processed_at)
+                fs.write_text(spark, lake.path("_COMPLETE"), inputs)
+            elif built_from != inputs:
+                raise ValueError(f"{lake_dir} holds a lake built from other inputs: name another folder")
             _lakes[key] = lake
             return lake
 
@@ -142,7 +153,8 @@ class Lake:
         rejected_part = f"{target}/{REJECTED}=true"
         if fs.exists(self.spark, rejected_part):
             rejects = self.spark.read.parquet(rejected_part)
-            append_table(rejects, self.path("silver", "quarantine", raw_name))
+            # The first rows of this build's quarantine: what a failed attempt left there goes.
+            overwrite_table(rejects, self.path("silver", "quarantine", raw_name))
 
     def _silver_transactions(self, rules: DataFrame) -> None:
         self._check_and_store("txn_landing", silver.validated(self.raw("txn_landing"), load_rules(rules, "txn_landing")))
@@ -177,7 +189,13 @@ class Lake:
         )
         overwrite_table(fact, self.path("gold", "fact"))
         overwrite_table(gold.customer_features(self.fact(), processed_at), self.path("gold", "customer_features"))
-        fs.write_text(spark, self.path("_COMPLETE"), "ok")
+
+
+def _inputs(spark: SparkSession, source_dir: str, processed_at) -> str:
+    """What a lake is built from: the raw tables' files and the processing time."""
+    tables = ("txn_landing", "customer_extracts", "account_extracts", "quality_rules")
+    files = {name: fs.fingerprint(spark, f"{source_dir.rstrip('/')}/{name}.parquet") for name in tables}
+    return json.dumps([source_dir.rstrip("/"), str(processed_at), files])
 
 
 def _short(raw_name: str) -> str:

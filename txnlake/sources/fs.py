@@ -26,6 +26,15 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().getName() for status in fs.listStatus(hpath)]
 
 
+def fingerprint(spark: SparkSession, path: str) -> list[str]:
+    """Name, size and time of the file at ``path``, or of the files directly under it."""
+    fs, hpath = _fs_path(spark, path)
+    if not fs.exists(hpath):
+        return []
+    files = [(s.getPath().getName(), s.getLen(), s.getModificationTime()) for s in fs.listStatus(hpath)]
+    return sorted(f"{name} {size} {time}" for name, size, time in files if name[0] not in "_.")
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small marker or manifest file, replacing it if present."""
     fs, hpath = _fs_path(spark, path)

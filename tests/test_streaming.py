@@ -114,3 +114,42 @@ def test_daily_totals_drop_rows_after_their_day_closed(spark, tmp_path):
         sjobs.daily_totals_watermarked_stream(spark.readStream.schema(schema).parquet(source), sink, ckpt, lateness="1 day")
     out = {(r.day.isoformat(), r.txn_rows) for r in spark.read.parquet(sink).collect()}
     assert out == {("2024-03-01", 3), ("2024-03-02", 1), ("2024-03-05", 1)}
+
+
+def test_an_extract_in_two_files_reaches_the_history_whole(spark, tmp_path):
+    from txnlake.schemas import CUSTOMER_EXTRACT, CUSTOMER_KEY, CUSTOMER_TRACKED
+    from txnlake.sources.files import write_files
+    from txnlake.streaming.history import history_stream, read_history
+    from txnlake.streaming.ingest import landing_stream
+
+    folder, history = str(tmp_path / "landing"), str(tmp_path / "history")
+    for month, ids in ((1, [1]), (1, [2, 3]), (7, [1, 4])):  # invented; the first extract comes in two files
+        at = dt.datetime(2024, month, 1, 2)
+        rows = [(i, f"N{i}", "1", "VAREJO", "a@b.c", f"C{month}", f"cust-2024-{month:02d}", at) for i in ids]
+        write_files(spark.createDataFrame(rows, CUSTOMER_EXTRACT).coalesce(1), folder, "json", mode="append")
+        for _ in range(2):  # the second run finds nothing new
+            stream = landing_stream(spark, folder, "json", CUSTOMER_EXTRACT, max_files_per_trigger=1)
+            history_stream(stream, [], CUSTOMER_KEY, CUSTOMER_TRACKED, history, str(tmp_path / "q"), str(tmp_path / "c"))
+    current = {r.customer_id for r in read_history(spark, history).where("_valid_to IS NULL").collect()}
+    assert current == {1, 2, 3, 4}
+
+
+def test_versions_merged_in_any_order(spark, tmp_path):
+    from txnlake.plans.reports import latest_versions, store_versions
+
+    batches = {"b": [("T1", 2, "new"), ("T2", 2, "x")], "a": [("T1", 1, "old"), ("T3", 1, "y")]}
+    for name in ("b", "a", "b"):
+        batch = spark.createDataFrame(batches[name], "txn_id string, at int, v string")
+        store_versions(batch, str(tmp_path / "t"), name)
+    found = latest_versions(spark, str(tmp_path / "t"), "txn_id", ["at"]).collect()
+    assert sorted(tuple(r) for r in found) == [("T1", 2, "new"), ("T2", 2, "x"), ("T3", 1, "y")]
+
+
+def test_quarantine_table_only_appears_with_rejected_rows(spark, tmp_path):
+    from txnlake.plans.silver import store_quarantined
+
+    path, rows = str(tmp_path / "q"), spark.createDataFrame([(1, ["r"])], "id int, _rejection_reasons array<string>")
+    assert store_quarantined(rows.limit(0), path).count() == 0 and not os.path.exists(path)
+    store_quarantined(rows, path)
+    later = store_quarantined(rows.selectExpr("*", "'n' AS added"), path)
+    assert later.count() == 2 and "added" in later.columns

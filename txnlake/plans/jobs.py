@@ -95,8 +95,9 @@ def valid_rows(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def quarantine_rows(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Account extract rows breaking an active rule, with reasons."""
-    return _quarantine(_raw(spark, source_dir, "account_extracts"), _rules(spark, source_dir, "account_extracts"))
+    """Account extract rows breaking an active rule, with reasons, as the quarantine table then holds them."""
+    rejected = _quarantine(_raw(spark, source_dir, "account_extracts"), _rules(spark, source_dir, "account_extracts"))
+    return silver.store_quarantined(rejected, new_work_dir(spark, "account-quarantine"))
 
 
 def quality_counts_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -343,8 +344,15 @@ def conflicting_transaction_ids(spark: SparkSession, source_dir: str) -> DataFra
 
 def transactions_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     """Silver transactions keyed by id, each holding its latest landed version."""
-    table = new_work_dir(spark, "silver-transactions")
-    return reports.upsert_latest(_lake(spark, source_dir).silver_txns(), table, "txn_id", UPSERT_ORDER)
+    table, rows = new_work_dir(spark, "silver-transactions"), _lake(spark, source_dir).silver_txns()
+    period = F.date_trunc("year", "landed_at")
+    periods = sorted((r.p for r in rows.select(period.alias("p")).distinct().collect()), key=str)
+    if not periods:
+        return rows
+    for p in [*periods, periods[0]]:  # one merge for each landing year; the first comes twice, as after a retry
+        batch = rows.where(period.eqNullSafe(F.lit(p)))
+        reports.store_versions(batch, table, str(p)[:10])
+    return reports.latest_versions(spark, table, "txn_id", UPSERT_ORDER)
 
 
 def late_arrivals_by_month(spark: SparkSession, source_dir: str) -> DataFrame:

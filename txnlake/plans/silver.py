@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from ..operators.history import prepare_extracts, scd2_build
 from ..operators.quality import Rule, validate
 from ..schemas import REASONS, REJECTED
+from ..sources import fs
+from ..sources.tables import append_table, read_table
 
 
 def validated(df: DataFrame, rules: list[Rule], on_unknown: str = "valid") -> DataFrame:
@@ -44,3 +46,12 @@ def history_from_extracts(
     """(history, conflict rows): the type-2 history built from every extract in time order."""
     clean, conflicts = history_input(checked_extracts, key)
     return scd2_build(clean, [key], tracked, time_col), conflicts
+
+
+def store_quarantined(rejected: DataFrame, table_dir: str) -> DataFrame:
+    """Append rejected rows to a quarantine table, with any new columns, and return the table.
+
+    Without rejected rows nothing is written, so a clean source never gets a quarantine table."""
+    if not rejected.isEmpty():
+        append_table(rejected, table_dir)
+    return read_table(rejected.sparkSession, table_dir) if fs.exists(rejected.sparkSession, table_dir) else rejected

@@ -27,16 +27,23 @@ def _raw(spark, folder, ids):
 def test_lake_is_reopened_only_for_its_own_inputs(spark, tmp_path):
     one, two = _raw(spark, str(tmp_path / "one"), ["T1", None]), _raw(spark, str(tmp_path / "two"), ["T1", "T2"])
     lake_dir = str(tmp_path / "lake")
-    lake = Lake.build(spark, one, lake_dir=lake_dir)  # the account register is empty
+    lake = Lake.open(spark, one, lake_dir=lake_dir)  # the account register is empty
     assert [r.txn_id for r in lake.fact().collect()] == ["T1"]
     assert lake.account_history().count() == 0
-    assert Lake.build(spark, one, lake_dir=lake_dir).fact().count() == 1
+    assert Lake.open(spark, one, lake_dir=lake_dir).fact().count() == 1
     with pytest.raises(ValueError, match="other inputs"):
-        Lake.build(spark, two, lake_dir=lake_dir)
+        Lake.open(spark, two, lake_dir=lake_dir)
 
 
 def test_a_second_attempt_does_not_repeat_rejected_rows(spark, tmp_path):
     lake = Lake(spark, str(tmp_path / "lake"), _raw(spark, str(tmp_path / "raw"), ["T1", None]))
-    lake._run("2025-01-01T00:00:00+00:00")
-    lake._run("2025-01-01T00:00:00+00:00")
+    lake._build_transactions()  # stopped before its marker was written
     assert lake.quarantine("txn_landing").count() == 1
+
+
+def test_register_tables_do_not_need_the_transactions(spark, tmp_path):
+    raw = _raw(spark, str(tmp_path / "raw"), ["T1"])
+    spark.range(1).write.mode("overwrite").parquet(f"{raw}/txn_landing.parquet")  # unusable as transactions
+    lake = Lake.open(spark, raw, lake_dir=str(tmp_path / "lake"))
+    assert lake.customer_history().count() == 1
+    assert sorted(p.name for p in (tmp_path / "lake" / "_built").iterdir() if p.name[0] != ".") == ["customer_extracts"]

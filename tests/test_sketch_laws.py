@@ -17,7 +17,7 @@ def source(data_root):
 
 def test_sketched_distinct_counts(spark, source):
     approx = jobs.approx_monthly_active_customers(spark, source)
-    exact = analytics.monthly_risk_summary(Lake.build(spark, source).fact())
+    exact = analytics.monthly_risk_summary(Lake.open(spark, source).fact())
     cond = (approx["month"] == exact["month"]) & approx["segment"].eqNullSafe(exact["segment"])
     rows = approx.join(exact, cond, "full_outer").collect()
     assert len(rows) == exact.count()
@@ -28,7 +28,7 @@ def test_sketched_distinct_counts(spark, source):
 
 
 def test_quantiles_within_rank_error(spark, source):
-    fact = Lake.build(spark, source).fact().where(F.col("amount").isNotNull())
+    fact = Lake.open(spark, source).fact().where(F.col("amount").isNotNull())
     approx = {r.segment: r for r in jobs.approx_amount_quantiles(spark, source).collect()}
     ranked = fact.select("segment", "amount").withColumn(
         "_r", F.row_number().over(Window.partitionBy("segment").orderBy("amount"))
@@ -46,7 +46,7 @@ def test_quantiles_within_rank_error(spark, source):
 
 
 def test_heavy_accounts_laws(spark, source):
-    fact = Lake.build(spark, source).fact()
+    fact = Lake.open(spark, source).fact()
     n = fact.count()
     exact = {r.account_id: r["count"] for r in fact.groupBy("account_id").count().collect()}
     got = {r.account_id: r.approx_rows for r in jobs.approx_top_accounts(spark, source).collect()}

@@ -65,12 +65,11 @@ def prepare_extracts(
     from none of them: all its rows in that batch go to the second result with the reason
     ``duplicate_key``.  Rows with a NULL key go there with ``null_key``.
     """
-    distinct_rows = rows.dropDuplicates()
-    per_key = Window.partitionBy(batch_col, *keys)
-    counted = distinct_rows.withColumn("_variants", F.count(F.lit(1)).over(per_key))
     has_key = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
-    clean = counted.where(has_key & (F.col("_variants") == 1)).drop("_variants")
-    conflict_keys = counted.where(has_key & (F.col("_variants") > 1)).select(batch_col, *keys).distinct()
+    per_key = Window.partitionBy(batch_col, *keys)  # rows without a key never meet in one task
+    counted = rows.where(has_key).dropDuplicates().withColumn("_variants", F.count(F.lit(1)).over(per_key))
+    clean = counted.where(F.col("_variants") == 1).drop("_variants")
+    conflict_keys = counted.where(F.col("_variants") > 1).select(batch_col, *keys).distinct()
     conflicts = rows.join(conflict_keys, [batch_col, *keys], "left_semi").withColumn(
         "_rejection_reasons", F.array(F.lit(DUPLICATE_KEY_REASON))
     )

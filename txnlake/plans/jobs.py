@@ -2,8 +2,8 @@
 for txn_landing, customer_extracts, account_extracts, quality_rules and fraud_reports) and returns
 the job's result as a DataFrame.
 
-Jobs that need silver or gold tables get them from ``Lake.build``, which materialises the layers
-once per raw folder and session; the job then reads the stored tables.
+Jobs that need silver or gold tables get them from ``Lake.open``, which builds each table
+once per raw folder and session when it is first read; the job then reads the stored table.
 """
 
 from __future__ import annotations
@@ -36,7 +36,7 @@ HISTORY_COLUMNS = [CUSTOMER_KEY, *CUSTOMER_TRACKED]
 
 
 def _lake(spark: SparkSession, source_dir: str) -> Lake:
-    return Lake.build(spark, source_dir, PROCESSED_AT)
+    return Lake.open(spark, source_dir, PROCESSED_AT)
 
 
 def _raw(spark: SparkSession, source_dir: str, name: str) -> DataFrame:

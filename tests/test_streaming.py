@@ -69,6 +69,20 @@ def test_amount_alerts_use_mean_so_far(spark, tmp_path):
     assert {r.txn_id for r in spark.read.parquet(sink).collect()} == expected and expected
 
 
+def test_totals_survive_many_batches_and_a_replay(spark, tmp_path, monkeypatch):
+    from txnlake.streaming import common
+
+    monkeypatch.setattr(common, "FULL_EVERY", 3)  # store all keys often
+    amounts = [(e, (e * i) % 4 or None, e * 10 + i) for e in range(8) for i in range(5)]  # some keys are NULL
+    seen = {}
+    for epoch in (0, 1, 2, 3, 4, 5, 5, 6, 7):
+        rows = [a for a in amounts if a[0] == epoch]
+        batch = spark.createDataFrame(rows, "e int, k int, v long").withColumn("t", F.timestamp_seconds("v"))
+        out = common.add_running_totals(batch, epoch, "k", ["t"], {"total": F.col("v")}, str(tmp_path / "totals"))
+        seen.update({r.v: r.total for r in out.collect()})
+    assert seen == {v: sum(w for _, j, w in amounts if j == k and w <= v) for _, k, v in amounts}
+
+
 def test_features_change_log_equals_batch_features(spark, tmp_path):
     table, ckpt = str(tmp_path / "features"), str(tmp_path / "ckpt")
     df = _feed(spark, tmp_path, _rows(), lambda s: sjobs.customer_features_stream(s, table, ckpt))

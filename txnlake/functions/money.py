@@ -28,3 +28,12 @@ def mean_as_double(total: Column, count: Column) -> Column:
 def round_half_away(value: Column, places: int = 2) -> Column:
     """Round a decimal half away from zero (Spark's HALF_UP on decimals)."""
     return F.round(value, places)
+
+
+def exact_ratio(part: Column, total: Column) -> Column:
+    """part / total of two decimals with whole-number values or cents, rounded once, half away from zero, to 2
+    places; NULL for a zero total.
+
+    In hundredths that is (200 * |part| + |total|) / (2 * |total|), rounded down."""
+    hundredths = F.call_function("div", F.abs(part) * 200 + F.abs(total), F.nullif(F.abs(total), F.lit(0)) * 2)
+    return hundredths.cast("double") / 100 * F.signum(part.cast("double")) * F.signum(total.cast("double"))

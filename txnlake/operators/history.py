@@ -196,6 +196,36 @@ def scd2_apply(
     return closed.select(*merged.columns).unionByName(merged)
 
 
+def scd2_backfill(
+    history: DataFrame, extracts: DataFrame, late: DataFrame, keys: list[str], tracked: list[str],
+    time_col: str = "extracted_at",
+) -> DataFrame:
+    """Fit a late extract into a history that newer extracts have already shaped.
+
+    ``extracts`` holds the prepared rows of all extracts, the late one included, and ``late`` only its own.  A
+    history does not tell in which extracts an unchanged key appeared, so the versions of the keys that ``late``
+    holds are built again from their extract rows; all others stay.  Doing it twice changes nothing."""
+    touched = late.select(*keys).distinct()
+    rebuilt = scd2_build(extracts.join(touched, keys, "left_semi"), keys, tracked, time_col)
+    return history.join(touched, keys, "left_anti").select(*rebuilt.columns).unionByName(rebuilt)
+
+
+def history_changes(before: DataFrame, after: DataFrame, keys: list[str]) -> DataFrame:
+    """Versions that differ between two states of a history, as in ``after`` (or ``before`` if it lost them), with
+    ``change``: added, removed or changed.  A version is known by its keys and start."""
+    identity, columns = [*keys, VALID_FROM], before.columns
+    others = [c for c in columns if c not in identity]
+    old = before.select(*identity, F.struct(*others).alias("_old"))
+    new = after.select(*identity, F.struct(*others).alias("_new"))
+    change = (
+        F.when(F.col("_old").isNull(), "added").when(F.col("_new").isNull(), "removed")
+        .when(~F.col("_old").eqNullSafe(F.col("_new")), "changed")
+    )
+    found = old.join(new, identity, "full_outer").withColumn("change", change).where("change IS NOT NULL")
+    shown = found.withColumn("_shown", F.coalesce("_new", "_old"))
+    return shown.select(*[F.col(c) if c in identity else F.col(f"_shown.{c}") for c in columns], "change")
+
+
 def version_pairs(history: DataFrame, keys: list[str], columns: list[str]) -> DataFrame:
     """Each version next to its predecessor: ``<c>`` and ``_prev_<c>`` for every column.
 

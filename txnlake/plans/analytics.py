@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.money import mean_as_double, signed_amount
+from ..functions.money import exact_ratio, mean_as_double, signed_amount
 from ..functions.timeparts import date_literal, utc_date, utc_midnight, utc_month, utc_timestamp
 from ..operators.history import scd2_current, version_pairs
 from ..operators.ordered import dense_rank_within, previous_row, running_total
@@ -61,11 +61,7 @@ def amount_anomalies(fact: DataFrame, factor: int = 3, with_stddev: bool = False
     rows = fact.where(F.col("customer_id").isNotNull()).join(stats, "customer_id")
     flagged = rows.where(F.col("amount") * F.col("_n") > F.lit(factor) * F.col("_total"))
     avg = mean_as_double(F.col("_total"), F.col("_n"))
-    # Whole hundredths, rounded once: (200 * |amount * n| + |total|) / (2 * |total|), rounded down.
-    part, total = F.col("amount") * F.col("_n"), F.col("_total")
-    halves = flagged.select((F.abs(part) * 200 + F.abs(total)).alias("_a"), (F.abs(total) * 2).alias("_b"), "*")
-    hundredths = F.expr("CASE WHEN _b <> 0 THEN _a div _b END")
-    ratio = hundredths.cast("double") / 100 * F.signum(part.cast("double")) * F.signum(total.cast("double"))
+    ratio = exact_ratio(F.col("amount") * F.col("_n"), F.col("_total"))
     cols = [
         "txn_id",
         "customer_id",
@@ -77,7 +73,7 @@ def amount_anomalies(fact: DataFrame, factor: int = 3, with_stddev: bool = False
     if with_stddev:
         z = F.when(F.col("customer_stddev") != 0, (F.col("amount").cast("double") - avg) / F.col("customer_stddev"))
         cols += ["customer_stddev", z.alias("z_score")]
-    return halves.select(*cols).orderBy(F.col("ratio").desc_nulls_last())
+    return flagged.select(*cols).orderBy(F.col("ratio").desc_nulls_last())
 
 
 def transaction_gaps(fact: DataFrame) -> DataFrame:

@@ -21,8 +21,8 @@ from ..operators.quality import rejection_reasons as _reasons
 from ..operators.quality import valid_rows as _valid
 from ..schemas import CUSTOMER_KEY, CUSTOMER_TRACKED, VALID_FROM, VALID_TO
 from ..session import new_work_dir, use_lake_conventions
-from ..sources.tables import read_snapshot, write_snapshot
-from . import analytics, fraud, gold, reports, silver
+from ..sources.tables import overwrite_table, read_snapshot, write_snapshot
+from . import analytics, fraud, gold, reports, silver, star, training
 from .lake import PROCESSED_AT, Lake, read_raw
 
 AS_OF_DATE = "2025-01-01"
@@ -408,3 +408,42 @@ def customer_features_as_of(spark: SparkSession, source_dir: str) -> DataFrame:
 def account_status_durations(spark: SparkSession, source_dir: str) -> DataFrame:
     """Seconds each account spent in each status up to 2025-01-01 UTC, from the account history."""
     return analytics.status_durations(_lake(spark, source_dir).account_history(), STATUS_AS_OF)
+
+
+def landing_file_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Expected against landed files per source node and six-hour slot."""
+    return reports.landing_reconciliation(_raw(spark, source_dir, "txn_landing"))
+
+
+def late_extract_backfill(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fit the second newest customer extract, arriving last, into the stored history; returns the versions it
+    changed, so that dependent reports can be redone."""
+    checked = _lake(spark, source_dir).checked("customer_extracts")
+    # A register has a handful of extracts.
+    order = checked.groupBy("batch_id").agg(F.min("extracted_at").alias("at")).orderBy(F.desc("at")).limit(2).collect()
+    is_late = F.col("batch_id").eqNullSafe(F.lit(order[-1].batch_id if len(order) > 1 else "no late extract"))
+    work = new_work_dir(spark, "late-extract")
+    history, _ = silver.history_from_extracts(checked.where(~is_late), CUSTOMER_KEY, CUSTOMER_TRACKED)
+    write_snapshot(history, f"{work}/history")
+    before = read_snapshot(spark, f"{work}/history")
+
+    late, conflicts = silver.history_input(checked.where(is_late), CUSTOMER_KEY)
+    silver.store_quarantined(silver.rejected(checked.where(is_late)).unionByName(conflicts), f"{work}/quarantine")
+    extracts, _ = silver.history_input(checked, CUSTOMER_KEY)
+    write_snapshot(scd.scd2_backfill(before, extracts, late, [CUSTOMER_KEY], CUSTOMER_TRACKED), f"{work}/history")
+    return scd.history_changes(before, read_snapshot(spark, f"{work}/history"), [CUSTOMER_KEY])
+
+
+def gold_star_schema(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The star schema's fact, with keys of the customer and account versions valid at each transaction."""
+    lake = _lake(spark, source_dir)
+    return star.build_star(lake.silver_txns(), lake.customer_history(), lake.account_history(), lake.path("gold", "star"))
+
+
+def fraud_training_set(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Labelled transactions with their customer's activity before that moment, as stored for training."""
+    lake = _lake(spark, source_dir)
+    latest = reports.latest_by_key(lake.silver_txns(), "txn_id", UPSERT_ORDER)
+    table = new_work_dir(spark, "fraud-training")
+    overwrite_table(training.training_set(latest, lake.customer_history(), lake.raw("fraud_reports")), table)
+    return spark.read.parquet(table)

@@ -3,10 +3,11 @@ tables kept as an append-only change log."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from ..operators.ordered import running_totals
 from ..sources import fs
 
 EPOCH = "_epoch"
@@ -55,3 +56,45 @@ def read_latest(spark: SparkSession, table_dir: str, keys: list[str], columns: l
     latest = log.groupBy(*keys).agg(F.max_by(F.struct(*[F.col(c) for c in values]), F.col(EPOCH)).alias("_v"))
     return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values]).select(*columns)
 
+
+# Every so many micro-batches the running totals are stored for all keys, so that readers need no older ones.
+FULL_EVERY = 50
+
+
+def _totals_before(spark: SparkSession, table_dir: str, epoch_id: int, key: str, values: list[str]) -> DataFrame | None:
+    """Each key's totals as they stood before a micro-batch, or None at the start."""
+    stored = [int(n.partition("=")[2]) for n in fs.list_names(spark, table_dir) if n.startswith(f"{EPOCH}=")]
+    earlier = [e for e in stored if e < epoch_id]
+    if not earlier:
+        return None
+    first = max((e for e in earlier if e % FULL_EVERY == 0), default=min(earlier))
+    paths = [f"{table_dir}/{EPOCH}={e:012d}" for e in earlier if e >= first]
+    log = spark.read.option("basePath", table_dir).parquet(*paths)
+    latest = log.groupBy(key).agg(F.max_by(F.struct(*values), EPOCH).alias("_totals"))
+    return latest.select(key, "_totals.*")
+
+
+def add_running_totals(
+    batch: DataFrame, epoch_id: int, key: str, order: list[str], values: dict[str, Column], totals_dir: str
+) -> DataFrame:
+    """Append each value summed over all of the key's rows that arrived so far, this one included.
+
+    The sums within the micro-batch are spread over several tasks where a key holds much of it; the totals
+    of earlier micro-batches come from ``totals_dir``, where this one's are stored too.  A micro-batch that is
+    replayed after a failure starts from the same totals and replaces what it left."""
+    names = list(values)
+    before = _totals_before(batch.sparkSession, totals_dir, epoch_id, key, names)
+    rows = running_totals(batch, [key], order, values)
+    totals = batch.groupBy(key).agg(*[F.coalesce(F.sum(v), F.lit(0)).alias(out) for out, v in values.items()])
+    if before is not None:
+        known = before.select(F.col(key).alias("_known"), *[F.col(v).alias(f"_0_{v}") for v in names])
+
+        def plus_known(df: DataFrame, how: str) -> DataFrame:
+            joined = df.join(known, df[key].eqNullSafe(known["_known"]), how)
+            sums = [(F.coalesce(v, F.lit(0)) + F.coalesce(f"_0_{v}", F.lit(0))).alias(v) for v in names]
+            others = [F.col(c) for c in df.columns if c not in (key, *names)]
+            return joined.select(F.coalesce(key, "_known").alias(key), *others, *sums)
+
+        rows, totals = plus_known(rows, "left"), plus_known(totals, "left" if epoch_id % FULL_EVERY else "full")
+    write_epoch(totals, totals_dir, epoch_id)
+    return rows

@@ -1,9 +1,9 @@
-"""Per-key stateful stream operators in arrival order (``applyInPandasWithState``).
+"""Running figures per account and customer in arrival order, kept across micro-batches and restarts.
 
-Arrival order is given by columns (landing time, file name, transaction id, amount), so each
-micro-batch's rows of a key are sorted by them before being applied to the key's state; batches
-arrive in that order.  Amounts travel as integer cents and signs are computed in the JVM; the
-Python side only sorts, accumulates and compares integers, one key group at a time.
+Arrival order is given by columns (landing time, file name, transaction id, amount); micro-batches arrive in
+that order too.  Each micro-batch adds its own running totals to those stored by the ones before it (see
+``common.add_running_totals``).  Amounts are summed as whole cents, so every figure is exact.  Results are
+written per micro-batch: read them with ``common.read_appended``.
 """
 
 from __future__ import annotations
@@ -11,23 +11,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from ..functions.money import signed_amount
-from .common import run, with_trigger
+from ..functions.money import exact_ratio, signed_amount
+from .common import add_running_totals, run, with_trigger, write_epoch
 
-ARRIVAL_ORDER = ["landed_at", "file_name", "txn_id", "_cents"]
-# Rows tied on the arrival columns are interchangeable; the type breaks remaining ties so that the
-# booked balances are reproducible.
+ARRIVAL_ORDER = ["landed_at", "file_name", "txn_id", "amount"]
+# The type breaks remaining ties, so that the booked balances are reproducible.
 BALANCE_ORDER = ARRIVAL_ORDER + ["txn_type"]
+BALANCE_COLUMNS = ["account_id", "txn_id", "txn_ts", "landed_at", "txn_type", "amount", "booked_balance"]
+ALERT_COLUMNS = ["txn_id", "customer_id", "txn_ts", "landed_at", "amount", "mean_so_far", "ratio"]
 
 
-def _cents(col: str = "amount"):
-    return (F.col(col) * 100).cast("long")
+def _start(rows: DataFrame, write, checkpoint_dir: str, available_now: bool) -> StreamingQuery:
+    def write_batch(batch: DataFrame, epoch_id: int) -> None:
+        batch.persist()
+        write(batch, epoch_id)
+        batch.unpersist()
 
-
-def _from_cents(col: str):
-    return (F.col(col).cast("decimal(28,0)") / F.lit(100)).cast("decimal(28,2)")
+    writer = with_trigger(rows.writeStream.option("checkpointLocation", checkpoint_dir), available_now)
+    return run(writer.foreachBatch(write_batch).start(), available_now)
 
 
 def booked_balance_stream(fact_rows: DataFrame, sink_dir: str, checkpoint_dir: str,
@@ -35,84 +37,30 @@ def booked_balance_stream(fact_rows: DataFrame, sink_dir: str, checkpoint_dir: s
     """Each account's balance as booked, row by row in arrival order: the sum of signed amounts
     of the rows arrived so far (credits exactly 'CREDITO' add, anything else subtracts).  A late
     row never changes balances already emitted."""
-    rows = fact_rows.select(
-        "account_id", "txn_id", "txn_ts", "landed_at", "file_name", "txn_type", "amount",
-        _cents().alias("_cents"), (signed_amount() * 100).cast("long").alias("_signed_cents"),
-    )
-
-    def apply(key, batches, state):
-        import pandas as pd
-
-        balance = state.get[0] if state.exists else 0
-        pdf = pd.concat(list(batches), ignore_index=True)
-        pdf = pdf.sort_values(BALANCE_ORDER, na_position="first", kind="mergesort")
-        running = pdf["_signed_cents"].fillna(0).astype("int64").cumsum() + balance
-        state.update((int(running.iloc[-1]),))
-        out = pdf[["account_id", "txn_id", "txn_ts", "landed_at", "txn_type", "amount"]].copy()
-        out["_booked_cents"] = running.to_numpy()
-        yield out
-
-    booked = rows.groupBy("account_id").applyInPandasWithState(
-        apply,
-        "account_id long, txn_id string, txn_ts timestamp, landed_at timestamp, txn_type string, "
-        "amount decimal(18,2), _booked_cents long",
-        "balance_cents long",
-        "append",
-        GroupStateTimeout.NoTimeout,
-    )
-    out = booked.select(
-        "account_id", "txn_id", "txn_ts", "landed_at", "txn_type", "amount",
-        _from_cents("_booked_cents").alias("booked_balance"),
-    )
-    writer = with_trigger(out.writeStream.option("checkpointLocation", checkpoint_dir).outputMode("append"), available_now)
-    return run(writer.format("parquet").start(sink_dir), available_now)
+
+    def write(batch: DataFrame, epoch_id: int) -> None:
+        cents = {"_cents": (signed_amount() * 100).cast("long")}
+        rows = add_running_totals(batch, epoch_id, "account_id", BALANCE_ORDER, cents, f"{checkpoint_dir}/totals")
+        balance = (F.col("_cents").cast("decimal(28,0)") / F.lit(100)).cast("decimal(28,2)")
+        write_epoch(rows.withColumn("booked_balance", balance).select(BALANCE_COLUMNS), sink_dir, epoch_id)
+
+    return _start(fact_rows, write, checkpoint_dir, available_now)
 
 
 def amount_alerts_stream(fact_rows: DataFrame, sink_dir: str, checkpoint_dir: str, factor: int = 3,
                          available_now: bool = True) -> StreamingQuery:
     """Alert the moment a transaction exceeds ``factor`` times its customer's mean amount so far
-    (this row included).  The test ``amount * n > factor * sum`` is exact in integer cents; the
+    (this row included).  The test ``amount * n > factor * sum`` is exact in whole cents; the
     ratio is rounded half away from zero to 2 places.  Alerts are never withdrawn."""
-    rows = fact_rows.where(F.col("customer_id").isNotNull()).select(
-        "customer_id", "txn_id", "txn_ts", "landed_at", "file_name", "amount", _cents().alias("cents")
-    )
-
-    def apply(key, batches, state):
-        from decimal import ROUND_HALF_UP, Decimal
-
-        import pandas as pd
-
-        total, count = state.get if state.exists else (0, 0)
-        pdf = pd.concat(list(batches), ignore_index=True)
-        pdf = pdf.sort_values(["landed_at", "file_name", "txn_id", "cents"], na_position="first", kind="mergesort")
-        alerts = []
-        for row in pdf.itertuples(index=False):
-            if row.cents is None or row.cents != row.cents:
-                continue
-            cents = int(row.cents)
-            total += cents
-            count += 1
-            if cents * count > factor * total:
-                ratio = None
-                if total != 0:
-                    exact = Decimal(cents * count) / Decimal(total)
-                    ratio = float(exact.quantize(Decimal("0.01"), rounding=ROUND_HALF_UP))
-                mean = (total / 100.0) / count
-                alerts.append((row.txn_id, row.customer_id, row.txn_ts, row.landed_at, row.amount, mean, ratio))
-        state.update((total, count))
-        yield pd.DataFrame(
-            alerts, columns=["txn_id", "customer_id", "txn_ts", "landed_at", "amount", "mean_so_far", "ratio"]
+    cents = (F.col("amount") * 100).cast("long")
+
+    def write(batch: DataFrame, epoch_id: int) -> None:
+        values = {"_total": cents, "_count": F.col("amount").isNotNull().cast("long")}
+        rows = add_running_totals(batch, epoch_id, "customer_id", ARRIVAL_ORDER, values, f"{checkpoint_dir}/totals")
+        scaled, total = cents.cast("decimal(19,0)") * F.col("_count"), F.col("_total").cast("decimal(19,0)")
+        found = rows.where(scaled > total * factor).withColumns(
+            {"mean_so_far": F.col("_total") / 100.0 / F.col("_count"), "ratio": exact_ratio(scaled, total)}
         )
+        write_epoch(found.select(ALERT_COLUMNS), sink_dir, epoch_id)
 
-    out = rows.groupBy("customer_id").applyInPandasWithState(
-        apply,
-        "txn_id string, customer_id long, txn_ts timestamp, landed_at timestamp, amount decimal(18,2), "
-        "mean_so_far double, ratio double",
-        "total_cents long, amount_count long",
-        "append",
-        GroupStateTimeout.NoTimeout,
-    )
-    writer = with_trigger(out.writeStream.option("checkpointLocation", checkpoint_dir).outputMode("append"), available_now)
-    return run(writer.format("parquet").start(sink_dir), available_now)
-
-
+    return _start(fact_rows.where(F.col("customer_id").isNotNull()), write, checkpoint_dir, available_now)

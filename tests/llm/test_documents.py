@@ -92,6 +92,12 @@ def test_secrets_are_found_through_layers():
         found = secret_scan.find_secrets("é " + text + " end")
         assert [(s[0], s[3] > 0) for s in found] == [(kind, True)]
         assert 2 <= found[0][1] < found[0][2] <= 2 + len(text)
+    both = secret_scan.find_secrets(f"{hidden} and {hidden}")  # each copy is found
+    assert len(both) == 2 and both[0][2] <= len(hidden) < both[1][1]
+    deep = secret.encode()
+    for _ in range(20):
+        deep = zlib.compress(deep)
+    assert [s[0] for s in secret_scan.find_secrets(base64.b64encode(deep).decode())] == ["assign"]
     assert secret_scan.find_secrets("token=secret: abcdefgh99") == []  # the short match uses up the text
     assert secret_scan.find_secrets(base64.b64encode(zlib.compress(b"plain words only")).decode()) == []
 

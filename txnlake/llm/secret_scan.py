@@ -2,16 +2,18 @@
 
 Every text is scanned as it is; then a worklist unwraps it: percent escapes, Unicode and hex
 escapes, base64 runs, and zlib or gzip data inside base64.  Each new layer is scanned and unwrapped
-again until nothing new appears; a layer seen before is not taken up twice, so texts that decode to
-themselves end.  Findings keep the span of the original text they come from.
+again until nothing new appears.  A layer seen before at the same place is not taken up twice, so texts
+that decode to themselves end.  Findings keep the span of the original text they come from.
 """
 
 from __future__ import annotations
 
 import base64
 import binascii
+import hashlib
 import re
 import zlib
+from collections import deque
 from dataclasses import dataclass
 
 import numpy as np
@@ -114,6 +116,15 @@ def _unpacked(data: bytes) -> bytes | None:
     return out if engine.eof else None
 
 
+def _fully_unpacked(data: bytes) -> tuple[bytes, bool]:
+    """``data`` without any layers of compression, and whether there were some; data that unpacks to itself ends."""
+    seen, inner = set(), _unpacked(data)
+    while inner is not None and (digest := hashlib.sha256(inner).digest()) not in seen:
+        seen.add(digest)
+        data, inner = inner, _unpacked(inner)
+    return data, bool(seen)
+
+
 def _readable(data: bytes) -> str | None:
     try:
         text = data.decode()
@@ -132,13 +143,11 @@ def _base64_layers(layer: Layer) -> list[Layer]:
             data = base64.b64decode(body + "=" * (-len(body) % 4))
         except binascii.Error:
             continue
-        packed, depth = _unpacked(data), 0
-        while packed is not None and depth < 16:  # compressed data may itself be compressed
-            data, packed, depth = packed, _unpacked(packed), depth + 1
+        data, packed = _fully_unpacked(data)
         text = _readable(data)
         if not text:
             continue
-        if depth:
+        if packed:
             a, b = layer.span(m.start(), m.start() + len(body))
             found.append(Layer(text, np.full(len(text), a), np.full(len(text), b)))
             continue
@@ -160,17 +169,17 @@ def find_secrets(text: str) -> list[tuple[str, int, int, int]]:
     Layer 0 is the text itself; deeper ones count the decodings.  Spans are code points of ``text``,
     end exclusive.  A span found in several layers is reported once, with the lowest."""
     found: dict[tuple[str, int, int], int] = {}
-    worklist, seen = [(Layer(text), 0)], {text}
+    worklist, seen = deque([(Layer(text), 0)]), {(text, 0, len(text))}
     while worklist:
-        layer, depth = worklist.pop(0)
+        layer, depth = worklist.popleft()
         for kind, a, b in scan(layer.text):
             found.setdefault((kind, *layer.span(a, b)), depth)
         inner = [_percent_layer(layer)] if "%" in layer.text else []
         inner += [_escape_layer(layer)] if "\\" in layer.text else []
         inner += _base64_layers(layer)
         for new in inner:
-            if new and new.text not in seen:
-                seen.add(new.text)
+            if new and (key := (new.text, *new.span(0, len(new.text)))) not in seen:
+                seen.add(key)
                 worklist.append((new, depth + 1))
     order = {kind: i for i, kind in enumerate(KINDS)}
     return sorted(((*key, depth) for key, depth in found.items()), key=lambda s: (s[1], order[s[0]], s[2]))

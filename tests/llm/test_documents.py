@@ -186,6 +186,22 @@ def test_benchmark_windows(spark, docs, monkeypatch):
             assert r.contaminated == (len(hit) > 0 and 20 * len(hit) >= len(words))
 
 
+def test_benchmark_passages_are_dropped_or_cut(spark):
+    item = " ".join(f"Item{i}," for i in range(20))
+    filler = " ".join(f"w{i}" for i in range(500))
+    long_text = f"é {filler} {item} {filler}"
+    rows = [(1, item, 7, 1), (2, long_text, 7, len(long_text)), (3, "clean", 7, 5), (4, None, 7, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, n_words long, n_chars long")
+    bench = spark.createDataFrame([(1, item)], "item_id long, text string")
+
+    def left(**limits):
+        return sorted(tuple(r) for r in decontamination.decontaminate(docs, bench, **limits).collect())
+
+    assert left() == rows[1:] == left(longest=20)  # a column that is named like an added one keeps its values
+    rest = f"é {filler} , {filler}"
+    assert left(longest=19) == [(2, rest, 7, len(rest)), *rows[2:]]
+
+
 def test_network_gradients_and_languages(spark):
     network = language_id.Network.fresh(["a", "b", "c"], units=4)
     network.weights = {k: w.astype(np.float64) for k, w in network.weights.items()}

@@ -8,6 +8,7 @@ window length, the window is a hit, and the automaton's state names the items it
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -30,6 +31,9 @@ _NORMAL = bytes(
 )
 
 
+_WORD = re.compile(rb"[^ ]+")  # in normalised text
+
+
 def normal_words(text: str) -> list[bytes]:
     return text.encode().translate(_NORMAL).split()
 
@@ -188,13 +192,14 @@ def _blocks(benchmark: DataFrame) -> Iterator[tuple[list, list[str]]]:
 def find_overlap(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
     """``docs`` with the benchmark windows found in each text.
 
-    Adds ``n_words``, ``n_hit`` (words inside any window of ``window`` consecutive item words), ``items``
-    (sorted ids of the items hit) and ``contaminated`` (at least a twentieth of the words hit).  Items
+    Adds ``n_words``, ``n_hit`` (words inside any window of ``window`` consecutive item words), ``spans`` (where
+    those lie: first word and end), ``items`` (sorted ids of the items hit) and ``contaminated`` (at least a
+    twentieth of the words hit).  Items
     shorter than a window must occur whole; NULL texts and items have no words.  Columns with these
     names are replaced; every row is judged alone.  The benchmark passes through the driver in blocks of
     bounded size, and each block reads the documents once."""
     id_type = benchmark.schema["item_id"].dataType.simpleString()
-    marked = without(docs, "n_words", "n_hit", "items", "contaminated", "_found", "_hit")
+    marked = without(docs, "n_words", "n_hit", "spans", "items", "contaminated", "_found", "_hit")
     plain, first = marked.columns, True
     for ids, texts in _blocks(benchmark):
         new = marked.withColumn("_found", _hits(F.col("text"), ids, texts, id_type, window))
@@ -223,16 +228,57 @@ def find_overlap(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) ->
         *[F.col(f"`{c}`") for c in plain],
         F.col("_hit.n_words").alias("n_words"),
         covered.alias("n_hit"),
+        F.array_sort("_hit.spans").alias("spans"),
         F.array_sort("_hit.items").alias("items"),
     )
     share = F.col("n_hit") * COVERAGE_PARTS >= F.col("n_words")
     return counted.withColumn("contaminated", (F.col("n_hit") > 0) & share)
 
 
-def decontaminate(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
-    """``docs`` without its contaminated rows; all others stay exactly as they are."""
-    kept = find_overlap(docs, benchmark, window).where(~F.col("contaminated"))
-    return kept.select(*[F.col(f"`{c}`") for c in docs.columns])
+def cut_words(text: str, spans: list[tuple[int, int]], longest: int) -> str:
+    """``text`` without the runs of more than ``longest`` words that ``spans`` (sorted) cover."""
+    runs: list[list[int]] = []
+    for start, end in spans:
+        if runs and start <= runs[-1][1]:
+            runs[-1][1] = max(runs[-1][1], end)
+        else:
+            runs.append([start, end])
+    runs = [r for r in runs if r[1] - r[0] > longest]
+    if not runs:
+        return text
+    data = text.encode()
+    places = [m.span() for m in _WORD.finditer(data.translate(_NORMAL))]
+    kept, at = [], 0
+    for start, end in runs:
+        kept.append(data[at : places[start][0]])
+        at = places[end - 1][1]
+    return b"".join([*kept, data[at:]]).decode()
+
+
+def decontaminate(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, longest: int | None = None) -> DataFrame:
+    """``docs`` without its contaminated rows.
+
+    All others stay exactly as they are, unless ``longest`` is given: then benchmark passages of more than that
+    many words are cut out of their ``text``, and ``n_chars`` follows if there is one."""
+    # The other columns travel in one, so that none clashes with those that are added.
+    others = [F.col(f"`{c}`") for c in docs.columns if c != "text"]
+    own = docs.select("text", F.struct(F.lit(True).alias("_any"), *others).alias("_row"))
+    kept = find_overlap(own, benchmark, window).where(~F.col("contaminated"))
+    columns = {c: F.col("text") if c == "text" else F.col(f"_row.`{c}`") for c in docs.columns}
+    if longest is not None:
+
+        @F.arrow_udf("string")
+        def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
+            done = []
+            for text, some in zip(texts, spans):
+                places = [(s["start"], s["end"]) for s in some.as_py()]
+                done.append(cut_words(text.as_py(), places, longest) if places else text.as_py())
+            return pa.array(done, pa.string())
+
+        kept = kept.withColumn("text", cut("text", "spans"))
+        if "n_chars" in columns:
+            columns["n_chars"] = F.length("text").cast(docs.schema["n_chars"].dataType)
+    return kept.select(*[column.alias(c) for c, column in columns.items()])
 
 
 def document_contamination(spark: SparkSession, folder: str) -> DataFrame:

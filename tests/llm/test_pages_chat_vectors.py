@@ -52,6 +52,25 @@ def test_main_text():
     assert html_text.main_text("<div>" * 5000 + "deep") == "deep"
 
 
+def test_names_do_not_hide_the_article():
+    story = "<p>Long, plain text, with commas, about one thing.</p><p>And more, on the next.</p>"
+    want = "Long, plain text, with commas, about one thing.\n\nAnd more, on the next."
+    menu = "<div class='site-menu'>Home, News, Mail</div><div class='widget'>Now 20 degrees.</div>"
+    for name in ("overflow-hidden", "elementor-widget-text-editor", "site has-sidebar", "has-header", "widget", "hidden md:block"):
+        assert html_text.main_text(f"<body>{menu}<div class='{name}'>{story}</div></body>") == want
+    assert html_text.main_text(f"<body><form>{menu}{story}</form></body>") == want
+    assert html_text.main_text(f"<body><div id=comments>{story}</div></body>") == want
+    thread = "<div id=comments>" + "<p>I think, well, that this is, in all, quite wrong.</p>" * 20 + "</div>"
+    assert html_text.main_text(f"<body><div>{story}</div>{thread}</body>") == want
+
+
+def test_short_sections_stay():
+    long_part = "<p>" + "Some words, and more, " * 40 + "end.</p>"
+    links = "<div><a href=/a>One</a> <a href=/b>Two</a></div>"
+    page = f"<body><section>{long_part}</section><section><h2>Note</h2><p>Short.</p></section>{links}</body>"
+    assert html_text.main_text(page).endswith("end.\n\nNote\n\nShort.")
+
+
 def test_page_columns(spark):
     pages = spark.createDataFrame([(1, None, "old"), (2, PAGE, "old")], "page_id long, html string, TEXT string")
     got = {r.page_id: r.text for r in html_text.extract(pages).collect()}

@@ -3,13 +3,15 @@
 Each paragraph earns points for its length and its commas, less for links, and passes them to its parent
 and, by half, to the element above.  The element with the most points, discounted by its share of link
 text, holds the article; siblings that look like parts of it are kept too.  Elements that are page furniture
-by their tag or name (menus, headers, footers, adverts, comments and the like) never take part.
+by their tag or name (menus, headers, footers, adverts, comments and the like) do not take part.  Names can
+mislead, so an element that holds most of the page's text is not furniture, whatever it is called.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -30,16 +32,24 @@ INLINE = set(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small "
     "span strike strong sub sup time tt u var wbr".split()
 )
-# Page furniture, by tag and by the words in class, id and role.
+# Page furniture, by tag and by the names in class, id and role.
 FURNITURE = set(
-    "head nav footer aside form button select option dialog menu template svg math object canvas audio video script style "
+    "head nav footer aside button select option dialog menu template svg math object canvas audio video script style "
     "textarea title noscript iframe xmp noembed noframes".split()
 )
 FURNITURE_NAMES = set(
-    "ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment comments complementary "
-    "contentinfo cookie cookies consent dialog disqus footer gdpr hidden login masthead menu modal nav navbar navigation "
-    "newsletter notice notices outbrain pager pagination popup promo promoted promotion recommended related replies "
-    "respond search share sharing sidebar signup social sponsor sponsored subscribe taboola toolbar widget".split()
+    "ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs complementary "
+    "contentinfo cookie cookies consent dialog footer gdpr hidden login masthead menu modal nav navbar navigation "
+    "newsletter notice notices outbrain pager pagination popup promo promoted promotion recommended related "
+    "search share sharing sidebar signup social sponsor sponsored subscribe taboola toolbar widget".split()
+)
+# What readers wrote can be longer than the article.
+COMMENT_NAMES = set("comment comments disqus replies respond".split())
+# Words that leave a name furniture when they stand beside such a word, as in "site-footer" or "related-posts".
+COMPANIONS = set(
+    "area articles bar block bottom box button buttons container desktop global group holder icons inner items left link "
+    "links list main mobile outer overlay page panel post posts primary right secondary section site slot stories thread "
+    "top unit visually wrap wrapper".split()
 )
 ARTICLE_NAMES = set("article body content entry main post story text".split())
 PARAGRAPHS = set("p pre blockquote li dd dt td th h1 h2 h3 h4 h5 h6 figcaption summary".split())
@@ -56,16 +66,32 @@ _ENDS = {
 }
 
 
+@lru_cache(maxsize=1 << 14)
+def _named(value: str) -> tuple[str, bool]:
+    """What the names in a class, id or role say: "comments", "furniture", "header" or nothing, and whether one
+    has a word for articles.  A name is furniture if all its words are, companions aside."""
+    kinds, article = set(), False
+    for name in value.split():
+        words = {w.lower() for w in _NAME_PART.findall(name) if not w.isdigit()}
+        article |= bool(words & ARTICLE_NAMES)
+        telling = words - COMPANIONS
+        if telling and telling <= FURNITURE_NAMES | COMMENT_NAMES | {"header"}:
+            kinds.add("comments" if telling & COMMENT_NAMES else "furniture" if telling & FURNITURE_NAMES else "header")
+    return next((k for k in ("comments", "furniture", "header") if k in kinds), ""), article
+
+
 class _Page:
     """The element tree as parallel lists, parents before children, and the text blocks in page order."""
 
     def __init__(self, source: str):
         self.tag, self.parent, self.barred, self.bonus = ["#page"], [0], [False], [0.0]
+        self.named = [""]  # furniture by name alone
         self.blocks: list[tuple[int, str, int]] = []  # element, text, characters in links
         self._parts: list[tuple[str, bool]] = []
         self._open, self._links = [0], 0
         self._read(source)
         self._flush()
+        self._bar_named()
 
     def _flush(self) -> None:
         if self._parts:
@@ -77,22 +103,48 @@ class _Page:
             self._parts = []
 
     def _start(self, tag: str, attributes: str) -> None:
-        names: set[str] = set()
-        hidden = False
+        kinds: set[str] = set()
+        hidden = article = False
         for m in _ATTRIBUTE.finditer(attributes) if attributes else ():
             key, value = m[1].lower(), m[2] or m[3] or m[4] or ""
             if key in ("class", "id", "role"):
-                names |= {w.lower() for w in _NAME_PART.findall(value)}
+                kind, own = _named(value)
+                kinds.add(kind)
+                article |= own
             hidden |= key == "hidden" or key == "aria-hidden" and value == "true"
             hidden |= key == "style" and "display:none" in value.replace(" ", "").lower()
         above = self._open[-1]
         # A header inside the article holds its headline; any other is the page's.
-        header = (tag == "header" or "header" in names) and not any(self.tag[e] in ("article", "main") for e in self._open)
-        furniture = tag in FURNITURE or hidden or header or (tag not in ("html", "body", "article", "main") and names & FURNITURE_NAMES)
+        if (tag == "header" or "header" in kinds) and any(self.tag[e] in ("article", "main") for e in self._open):
+            kinds.discard("header")
+            header = False
+        else:
+            header = tag == "header"
+        if tag in ("html", "body", "article", "main"):
+            kinds.clear()
         self.tag.append(tag)
         self.parent.append(above)
-        self.barred.append(self.barred[above] or bool(furniture))
-        self.bonus.append(25.0 if tag in ("article", "main") else 10.0 if names & ARTICLE_NAMES else 0.0)
+        self.barred.append(self.barred[above] or tag in FURNITURE or hidden or header)
+        self.named.append("comments" if "comments" in kinds else "furniture" if tag == "form" or any(kinds) else "")
+        self.bonus.append(25.0 if tag in ("article", "main") else 10.0 if article else 0.0)
+
+    def _bar_named(self) -> None:
+        """Bar comments, then what else is furniture by name and holds at most half of the text that is left."""
+        for kind in ("comments", "furniture"):
+            if kind not in self.named:
+                continue
+            held = [0] * len(self.tag)
+            for owner, text, linked in self.blocks:
+                if not self.barred[owner]:
+                    held[owner] += len(text) - linked
+            for e in range(len(held) - 1, 0, -1):
+                held[self.parent[e]] += held[e]
+            barred = self.barred.copy()
+            for e in range(1, len(held)):
+                out = self.named[e] == kind and (kind == "comments" or 2 * held[e] <= held[0])
+                barred[e] = barred[e] or barred[self.parent[e]] or out
+            if kind == "furniture" or any(len(text) > linked and not barred[owner] for owner, text, linked in self.blocks):
+                self.barred = barred
 
     def _close(self, kinds: set[str], stop: set[str]) -> None:
         """End the innermost open element of ``kinds``, and all inside it, unless ``stop`` comes first."""
@@ -168,10 +220,12 @@ def main_text(source: str) -> str:
         above = parent[above]
         line.append(above)
     best = next((e for kind in ("article", "main") for e in reversed(line) if tag[e] == kind), best)
+    declared = tag[best] in ("article", "main")
     chosen = {best}
     for e in range(1, n):
         if parent[e] == parent[best] and e != best and length[e] and linked[e] < 0.25 * length[e]:
-            if tag[e] in PARAGRAPHS or value[e] >= max(10, 0.2 * value[best]):
+            # Beside a declared article, only other articles and long texts belong to it.
+            if not declared or tag[e] in PARAGRAPHS or tag[e] == "article" or value[e] >= max(10, 0.2 * value[best]):
                 chosen.add(e)
     inside = [False] * n
     for e in range(n):

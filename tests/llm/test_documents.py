@@ -125,6 +125,20 @@ def test_repeated_windows_are_removed(spark, docs):
     assert repeated_text.remove_repeats(docs.limit(0)).count() == 0
 
 
+def test_rows_delivered_twice_keep_their_text(spark):
+    text = " ".join(f"w{i}" for i in range(50))
+    rows = [(5, text), (5, text), (7, text), (5, "a b c " + text)]
+    for parts in (1, 4):
+        docs = spark.createDataFrame(rows[:3], "doc_id long, text string").repartition(parts)
+        got = sorted((r.doc_id, r.n_removed) for r in repeated_text.remove_repeats(docs).collect())
+        assert got == [(5, 0), (5, 0), (7, 50)]
+    found = []
+    for some in (rows, rows[::-1]):  # the order of the rows does not matter
+        docs = spark.createDataFrame(some, "doc_id long, text string").coalesce(1)
+        found.append(sorted(tuple(r) for r in repeated_text.remove_repeats(docs).collect()))
+    assert found[0] == found[1]
+
+
 def test_fuzzy_keys_meet_within_two_bits():
     r = np.random.default_rng(0)
     a = r.integers(-(2**63), 2**63 - 1, 4000, dtype=np.int64)

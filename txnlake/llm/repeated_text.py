@@ -8,7 +8,7 @@ so share a bucket, where they are sorted and all but the earliest are marked.
 
 Very common passages would fill a bucket.  Word sequences that stand in many documents are therefore passed
 over as minimisers wherever a rarer one is at hand; and strings that repeat within one piece of input are
-sent once, as all their later copies are known to be repeats.
+sent once, as all their later copies at other places are known to be repeats.
 """
 
 from __future__ import annotations
@@ -152,17 +152,16 @@ def _packed(docs: DataFrame, window: int, common: np.ndarray, buckets: int) -> D
                 ends = np.flatnonzero(whole & np.append(new[1:] | ~whole[1:], True)) + window
                 bucket = (_mixed(lowest[first]) % np.uint64(buckets)).astype(np.int64)
                 start_byte, end_byte = words.start[first].tolist(), words.end[ends - 1].tolist()
-                seen: set[bytes] = set()
-                fresh = np.ones(len(first), dtype=bool)
-                strings = []
-                for i, (a, b) in enumerate(zip(start_byte, end_byte)):
-                    string = words.data[a:b]
-                    if string in seen:
-                        fresh[i] = False
-                    else:
-                        seen.add(string)
-                    strings.append(string)
                 doc, word = owner[first], first - words.first[owner[first]]
+                strings = [words.data[a:b] for a, b in zip(start_byte, end_byte)]
+                # Rows can share a doc_id: a copy at the very place of the earliest is the same text, not a repeat.
+                places = list(zip(ids[doc].tolist(), word.tolist()))
+                earliest: dict[bytes, int] = {}
+                fresh, repeated = np.zeros(len(first), dtype=bool), np.zeros(len(first), dtype=bool)
+                for i in np.lexsort((word, ids[doc])).tolist():
+                    before = earliest.setdefault(strings[i], i)
+                    fresh[i] = before == i
+                    repeated[i] = places[before] != places[i]
                 sent = np.flatnonzero(fresh)
                 sent = sent[np.argsort(bucket[sent], kind="stable")]
                 cuts = np.flatnonzero(np.diff(bucket[sent], prepend=-1))
@@ -170,7 +169,7 @@ def _packed(docs: DataFrame, window: int, common: np.ndarray, buckets: int) -> D
                     (int(bucket[some[0]]), engine.compress(b"\n".join([strings[i] for i in some])), ids[doc[some]], word[some], None)
                     for some in np.split(sent, cuts[1:])
                 ]
-                known = np.flatnonzero(~fresh)
+                known = np.flatnonzero(repeated)
                 if len(known):
                     upto = word[known] + ends[known] - first[known]
                     rows.append((int(bucket[known[0]] + ids[0]) % buckets, None, ids[doc[known]], word[known], upto))

@@ -166,6 +166,14 @@ def test_near_duplicate_groups(spark, docs, monkeypatch, direct):
     assert near_duplicates.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_one_row_of_each_group_stays(spark):
+    rows = [(1, "a b c d"), (1, "a b c d"), (2, "a b c d"), (None, "a b c d"), (3, "other words stand here")]
+    rows += [(None, "no row has an id")] * 50
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = sorted(near_duplicates.keep_first(docs).collect(), key=lambda r: r.text)
+    assert kept == [(1, "a b c d"), (None, "no row has an id"), (3, "other words stand here")]
+
+
 def test_components_of_paths_and_stars(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, 100 + i) for i in range(30)] + [(7, None), (300, 300)]
     found = components.components(spark.createDataFrame(edges, "a long, b long")).collect()

@@ -181,6 +181,16 @@ def links(values: DataFrame, distance: int = MAX_DISTANCE) -> DataFrame:
     return direct.union(large.where(F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= distance) if distance < 2 else large)
 
 
+def _components(marked: DataFrame, distance: int) -> tuple[DataFrame, DataFrame]:
+    """The component of each ``fingerprint`` of ``marked``, and the smallest ``first`` of each component."""
+    firsts = save_table(marked.groupBy(F.col("fingerprint").alias("value")).agg(F.min("first").alias("_first")), "simhash-values")
+    grouped = components(links(firsts, distance))
+    owner = firsts.join(grouped, F.col("value") == F.col("vertex"), "left").select(
+        "value", "_first", F.coalesce("component", "value").alias("_component")
+    )
+    return owner, owner.groupBy("_component").agg(F.min("_first").alias("first"))
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = MAX_DISTANCE) -> DataFrame:
     """Group documents that are linked, directly or through others.
 
@@ -188,24 +198,24 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = MAX_DISTA
     the group; one row for each row of ``docs``.  NULL and empty texts have fingerprint 0 and are linked
     like any other.  Other columns are not used."""
     marked = save_table(docs.select("doc_id", fingerprint(F.col("text"), shingle).alias("fingerprint")), "simhash-marked")
-    firsts = save_table(
-        marked.groupBy(F.col("fingerprint").alias("value")).agg(F.min("doc_id").alias("_first")), "simhash-values"
-    )
-    grouped = components(links(firsts, distance))
-    owner = firsts.join(grouped, F.col("value") == F.col("vertex"), "left").select(
-        "value", "_first", F.coalesce("component", "value").alias("_component")
+    owner, lowest = _components(marked.withColumn("first", F.col("doc_id")), distance)
+    named = save_table(
+        owner.join(lowest, "_component").select("value", F.col("first").alias("component_id")), "simhash-components"
     )
-    lowest = owner.groupBy("_component").agg(F.min("_first").alias("component_id"))
-    named = save_table(owner.join(lowest, "_component").select("value", "component_id"), "simhash-components")
     return marked.join(named, F.col("fingerprint") == F.col("value")).select("doc_id", "fingerprint", "component_id")
 
 
 def keep_first(docs: DataFrame, shingle: int = 3, distance: int = MAX_DISTANCE) -> DataFrame:
-    """``docs`` with one document of each group of near duplicates, the one with the smallest
-    ``doc_id``.  Rows that share that ``doc_id`` stay together; rows with a NULL ``doc_id`` stay."""
-    own = F.max(F.col("component_id") == F.col("doc_id")).alias("_stays")
-    found = near_duplicates(docs, shingle, distance).groupBy("doc_id").agg(own)
-    return docs.join(found.where("NOT _stays").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """``docs`` with one row of each group of near duplicates, the one with the smallest ``doc_id``.
+
+    Of rows that share that ``doc_id`` one stays; a row with a NULL ``doc_id`` stays only if its group has no other."""
+    # Row numbers hold only for one reading of the input, so they are stored with it.
+    numbered = save_table(docs.withColumn("_row", F.monotonically_increasing_id()), "simhash-rows")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row").alias("first")
+    marked = save_table(numbered.select(order, fingerprint(F.col("text"), shingle).alias("fingerprint")), "simhash-marked")
+    _, lowest = _components(marked, distance)
+    dropped = marked.select("first._row").join(lowest.select("first._row"), "_row", "left_anti")
+    return numbered.join(dropped, "_row", "left_anti").select([F.col(f"`{c}`") for c in docs.columns])
 
 
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

@@ -239,6 +239,22 @@ def test_network_gradients_and_languages(spark):
         assert grad[at] == pytest.approx((above - below) / (2 * step), rel=1e-2)
 
 
+@pytest.fixture
+def sample(monkeypatch):
+    """The texts and languages that the network was last trained on."""
+    taken = []
+    monkeypatch.setattr(language_id, "train", lambda texts, languages: taken.extend(zip(texts, languages)))
+    return taken
+
+
+def test_rare_languages_are_sampled(spark, sample):
+    lang = F.when(F.col("id") % 1000 == 0, "rare").otherwise("common")
+    docs = spark.range(20000).select(F.col("id").alias("doc_id"), F.concat(F.lit("text "), "id").alias("text"), lang.alias("lang"))
+    language_id.learn(docs, 30)
+    count = Counter(own for _, own in sample)
+    assert count["rare"] == 20 and 10 <= count["common"] <= 60
+
+
 def test_languages_of_held_out_texts(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
     network = language_id.learn(docs.where(~language_id.held_out()), 400)

@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 from txnlake.llm.common import read_table, slices, without
 
 UNKNOWN = "und"
-# Labelled documents the network learns from; they are chosen by a hash of their id.
-TRAINING_DOCUMENTS = 1200
+# Labelled documents of each language that the network learns from; they are chosen by a hash.
+TRAINING_DOCUMENTS = 300
 # Longer words run through the network in pieces of this many bytes; training takes their first few.
 LONGEST = 32
 TRAINING_BYTES = 14
@@ -196,15 +196,18 @@ def _prediction(text: Column, network: Network | None) -> Column:
 
 
 def learn(labelled: DataFrame, documents: int = TRAINING_DOCUMENTS) -> Network | None:
-    """Train on about ``documents`` rows of ``labelled`` (``doc_id``, ``text``, ``lang``), or all if there are fewer.
+    """Train on about ``documents`` rows of each language of ``labelled`` (``doc_id``, ``text``, ``lang``), or all if
+    there are fewer, so that rare languages are learned too.
 
     Rows are chosen by a hash of ``doc_id``, so that only the sample reaches the driver; rows without text or
     language, and texts of over 100,000 characters, are ignored.  None if no row is left."""
-    known = labelled.where("lang IS NOT NULL")
+    known = labelled.where("lang IS NOT NULL AND length(text) BETWEEN 1 AND 100000")
     parts = 1 << 30
-    share = int(parts * min(1.0, documents / max(1, known.count())))
-    chosen = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(parts)) < share)
-    sample = chosen.where("length(text) BETWEEN 1 AND 100000").select("doc_id", "text", "lang").collect()
+    counts = known.groupBy(F.col("lang").alias("_lang")).agg(F.count(F.lit(1)).alias("_n"))
+    chosen = known.join(F.broadcast(counts), F.col("lang") == F.col("_lang")).where(
+        F.pmod(F.xxhash64("doc_id"), F.lit(parts)) < F.lit(float(parts * documents)) / F.col("_n")
+    )
+    sample = chosen.select("doc_id", "text", "lang").collect()
     sample.sort(key=lambda r: (str(r.doc_id), r.text))
     return train([r.text for r in sample], [r.lang for r in sample]) if sample else None
 

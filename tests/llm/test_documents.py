@@ -255,6 +255,14 @@ def test_rare_languages_are_sampled(spark, sample):
     assert count["rare"] == 20 and 10 <= count["common"] <= 60
 
 
+def test_rows_without_id_do_not_fill_the_sample(spark, sample):
+    own_id = F.when(F.col("id") % 3 == 0, F.col("id"))  # NULL for two thirds
+    text = F.concat(F.lit("text "), F.greatest("id", F.lit(10000)))  # half of the rows have one text
+    docs = spark.range(20000).select(own_id.alias("doc_id"), text.alias("text"), F.lit("en").alias("lang"))
+    language_id.learn(docs, 30)
+    assert len(sample) == 30
+
+
 def test_languages_of_held_out_texts(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
     network = language_id.learn(docs.where(~language_id.held_out()), 400)

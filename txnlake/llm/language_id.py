@@ -16,7 +16,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from txnlake.llm.common import read_table, slices, without
@@ -196,17 +196,22 @@ def _prediction(text: Column, network: Network | None) -> Column:
 
 
 def learn(labelled: DataFrame, documents: int = TRAINING_DOCUMENTS) -> Network | None:
-    """Train on about ``documents`` rows of each language of ``labelled`` (``doc_id``, ``text``, ``lang``), or all if
-    there are fewer, so that rare languages are learned too.
+    """Train on up to ``documents`` different documents of each language of ``labelled`` (``doc_id``, ``text``,
+    ``lang``), so that rare languages are learned too.
 
-    Rows are chosen by a hash of ``doc_id``, so that only the sample reaches the driver; rows without text or
-    language, and texts of over 100,000 characters, are ignored.  None if no row is left."""
+    Those with the lowest hashes of ``doc_id`` and ``text`` are taken, so that missing and repeated ids do no harm;
+    only they reach the driver.  Rows without text or language, and texts of over 100,000 characters, are
+    ignored.  None if no row is left."""
     known = labelled.where("lang IS NOT NULL AND length(text) BETWEEN 1 AND 100000")
-    parts = 1 << 30
-    counts = known.groupBy(F.col("lang").alias("_lang")).agg(F.count(F.lit(1)).alias("_n"))
-    chosen = known.join(F.broadcast(counts), F.col("lang") == F.col("_lang")).where(
-        F.pmod(F.xxhash64("doc_id"), F.lit(parts)) < F.lit(float(parts * documents)) / F.col("_n")
+    known = known.select("doc_id", "text", "lang", F.xxhash64("doc_id", "text").alias("_hash"))
+    counts = known.groupBy(F.col("lang").alias("_lang")).agg(F.approx_count_distinct("_hash").alias("_n"))
+    # Half as many again and a few more pass the hash, as the counts are estimates; the exact number is cut from them.
+    parts, enough = 1 << 30, 1.5 * documents + 50
+    near = known.join(F.broadcast(counts), F.col("lang") == F.col("_lang")).where(
+        F.pmod("_hash", F.lit(parts)) < F.lit(parts * enough) / F.col("_n")
     )
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.pmod("_hash", F.lit(parts)), "_hash"))
+    chosen = near.dropDuplicates(["lang", "_hash"]).withColumn("_place", place).where(F.col("_place") <= documents)
     sample = chosen.select("doc_id", "text", "lang").collect()
     sample.sort(key=lambda r: (str(r.doc_id), r.text))
     return train([r.text for r in sample], [r.lang for r in sample]) if sample else None

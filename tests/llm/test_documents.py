@@ -102,6 +102,29 @@ def test_secrets_are_found_through_layers():
     assert secret_scan.find_secrets(base64.b64encode(zlib.compress(b"plain words only")).decode()) == []
 
 
+def test_encoded_secrets_inside_longer_runs(monkeypatch):
+    secret = "password = hunter2hunter2"
+    hidden = base64.b64encode(secret.encode()).decode().rstrip("=")
+    for text in (f"example/{hidden}", f"key-{hidden}", f"a/b/{hidden}/next", f"xy{hidden}", f"id_{hidden}"):
+        ((kind, a, b, level),) = secret_scan.find_secrets(text)
+        assert (kind, level) == ("assign", 1) and text.index(hidden) == a and b >= a + len(hidden)
+    noise = random.Random(1).randbytes(300).hex(" ").encode()
+    for data in (b"x" * 50 + secret.encode() + b" and more" * 9, gzip.compress(noise + secret.encode())):
+        wrapped = base64.encodebytes(data).decode()
+        assert "\n" in wrapped[:-1]
+        assert [s[0] for s in secret_scan.find_secrets(f"Data:\n{wrapped}\nEnd of data")] == ["assign"]
+    listed = base64.b64encode(b"password=abcdefgh1234567").decode()
+    assert len(secret_scan.find_secrets(f"{listed}\n{listed}\nNext line")) == 2
+    assert secret_scan.find_secrets(f"{listed}\nNext line")[0][2] == len(listed)
+    monkeypatch.setattr(secret_scan, "LARGEST_LAYER", 1000)
+    monkeypatch.setattr(secret_scan, "SHARED", 100)
+    for layers in (1, 2, 3):
+        large = b"plain words " * 200_000 + secret.encode() + b" plain words" * 1000
+        for _ in range(layers):
+            large = zlib.compress(large)
+        assert [s[0] for s in secret_scan.find_secrets(base64.b64encode(large).decode())] == ["assign"]
+
+
 def test_redaction_leaves_clean_texts_alone(spark):
     rows = [(1, "clean", 5), (2, None, None), (3, "a token=abcdefgh12 b", 20), (3, "", 0)]
     done = secret_scan.redact(spark.createDataFrame(rows, "doc_id long, text string, n_chars long"))

@@ -1,20 +1,23 @@
 """Find credentials in documents, also where they hide under layers of encoding.
 
 Every text is scanned as it is; then a worklist unwraps it: percent escapes, Unicode and hex
-escapes, base64 runs, and zlib or gzip data inside base64.  Each new layer is scanned and unwrapped
+escapes, base64 runs, and zlib or gzip data inside base64.  A base64 run may go on over line ends, and other
+characters may stand before or behind the encoded part, so runs are decoded from each of their first four
+characters, and every readable stretch counts.  Each new layer is scanned and unwrapped
 again until nothing new appears.  A layer seen before at the same place is not taken up twice, so texts
 that decode to themselves end.  Findings keep the span of the original text they come from.
 """
 
 from __future__ import annotations
 
-import base64
 import binascii
 import hashlib
 import re
 import zlib
 from collections import deque
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -33,16 +36,27 @@ _ASSIGN = re.compile(KINDS["assign"][0], re.IGNORECASE | re.ASCII)
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")  # runs are maximal, so a least length may stand in the pattern
 _HEX = re.compile(r"[0-9a-f]{32,}")
 
-# A compressed layer larger than this is a decompression bomb, not a text; it is not unpacked.
+# A compressed layer larger than this is scanned in pieces, which share some bytes with their neighbours.
 LARGEST_LAYER = 32 << 20
+SHARED = 1 << 20
 
 _PERCENT = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 _ESCAPE = re.compile(
     r"\\u([Dd][89ABab][0-9A-Fa-f]{2})\\u([Dd][C-Fc-f][0-9A-Fa-f]{2})"
     r"|\\u([0-9A-Fa-f]{4})|\\u\{([0-9A-Fa-f]{1,6})\}|\\U([0-9A-Fa-f]{8})|\\x([0-9A-Fa-f]{2})"
 )
-_BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
-_CONTROL = re.compile(r"[\x00-\x08\x0e-\x1f\x7f]")
+_BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}(?:[ \t]*\r?\n[ \t]*[A-Za-z0-9+/_-]+)*")
+_STANDARD = str.maketrans("-_", "+/")
+_LINE = re.compile(r"[A-Za-z0-9+/_-]+")
+_PACKED = re.compile(rb"\x1f\x8b\x08|\x78[\x01\x5e\x9c\xda]")
+# UTF-8 without control characters.
+_READABLE = re.compile(
+    rb"(?:[\t-\r -~]++|[\xc2-\xdf][\x80-\xbf]|\xe0[\xa0-\xbf][\x80-\xbf]|\xed[\x80-\x9f][\x80-\xbf]|[\xe1-\xec\xee\xef][\x80-\xbf]{2}"
+    rb"|\xf0[\x90-\xbf][\x80-\xbf]{2}|[\xf1-\xf3][\x80-\xbf]{3}|\xf4[\x80-\x8f][\x80-\xbf]{2})++"
+)
+# No secret, plain or encoded, is shorter.
+_LEAST = 14
+_SECRET_START = re.compile(rb"password|passwd|secret|token|api_?key|AKIA", re.IGNORECASE)
 
 
 @dataclass
@@ -104,63 +118,151 @@ def _escape_layer(layer: Layer) -> Layer | None:
     return _replaced(layer, pieces) if pieces else None
 
 
-def _unpacked(data: bytes) -> bytes | None:
-    """``data`` decompressed, if it is whole zlib or gzip data."""
-    if data[:2] != b"\x1f\x8b" and not (data[:1] == b"\x78" and (data[0] * 256 + data[1]) % 31 == 0):
-        return None
-    engine = zlib.decompressobj(wbits=47)
-    try:
-        out = engine.decompress(data, LARGEST_LAYER)
-    except zlib.error:
-        return None
-    return out if engine.eof else None
-
-
-def _fully_unpacked(data: bytes) -> tuple[bytes, bool]:
-    """``data`` without any layers of compression, and whether there were some; data that unpacks to itself ends."""
-    seen, inner = set(), _unpacked(data)
-    while inner is not None and (digest := hashlib.sha256(inner).digest()) not in seen:
-        seen.add(digest)
-        data, inner = inner, _unpacked(inner)
-    return data, bool(seen)
+def _cut(data: bytes | memoryview) -> Iterator[bytes]:
+    return (bytes(data[at : at + (1 << 16)]) for at in range(0, len(data), 1 << 16))
 
 
-def _readable(data: bytes) -> str | None:
-    try:
-        text = data.decode()
-    except UnicodeDecodeError:
-        return None
-    return None if _CONTROL.search(text) else text
+def _packed_length(data: memoryview) -> int:
+    """How many bytes of ``data`` are one whole zlib or gzip stream; 0 if they only begin like one."""
+    engine, used = zlib.decompressobj(wbits=47), 0
+    for chunk in _cut(data):
+        used += len(chunk)
+        out = b"-"
+        while (chunk or out) and not engine.eof:  # output can be due when all input is read
+            try:
+                out = engine.decompress(chunk, 1 << 20)
+            except zlib.error:
+                return 0
+            chunk = engine.unconsumed_tail
+        if engine.eof:
+            return used - len(engine.unused_data)
+    return 0
 
 
-def _base64_layers(layer: Layer) -> list[Layer]:
-    found = []
-    for m in _BASE64.finditer(layer.text):
-        body = m[0].rstrip("=").replace("-", "+").replace("_", "/")
-        if len(body) % 4 == 1:
-            continue
-        try:
-            data = base64.b64decode(body + "=" * (-len(body) % 4))
-        except binascii.Error:
-            continue
-        data, packed = _fully_unpacked(data)
-        text = _readable(data)
-        if not text:
-            continue
-        if packed:
-            a, b = layer.span(m.start(), m.start() + len(body))
-            found.append(Layer(text, np.full(len(text), a), np.full(len(text), b)))
-            continue
-        # Six bits a character: byte i lies in characters 8i // 6 to (8i + 7) // 6.
-        widths = np.array([len(c.encode()) for c in text])
-        last = np.cumsum(widths)
-        first = m.start() + 8 * (last - widths) // 6
-        final = m.start() + (8 * last - 1) // 6
-        if layer.start is None:
-            found.append(Layer(text, first, final + 1))
-        else:
-            found.append(Layer(text, layer.start[first], layer.end[final]))
-    return found
+def _inflated(chunks: Iterator[bytes]) -> Iterator[bytes]:
+    """zlib or gzip data decompressed bit by bit, as far as it goes."""
+    engine = zlib.decompressobj(wbits=47)
+    for chunk in chunks:
+        out = b"-"
+        while (chunk or out) and not engine.eof:
+            try:
+                out = engine.decompress(chunk, 1 << 20)
+            except zlib.error:
+                return
+            if out:
+                yield out
+            chunk = engine.unconsumed_tail
+        if engine.eof:
+            return
+
+
+def _taken(chunks: Iterator[bytes], size: int) -> bytes:
+    """The next ``size`` bytes or a little more; fewer at the end."""
+    parts, held = [], 0
+    for chunk in chunks:
+        parts.append(chunk)
+        held += len(chunk)
+        if held >= size:
+            break
+    return b"".join(parts)
+
+
+def _contents(data: memoryview) -> Iterator[bytes]:
+    """The content of compressed data without any layers of compression, in pieces of about ``LARGEST_LAYER`` bytes.
+
+    Data that unpacks to itself ends."""
+    seen = set()
+    chunks = _inflated(_cut(data))
+    while True:
+        head = _taken(chunks, LARGEST_LAYER)
+        large = len(head) >= LARGEST_LAYER
+        digest = hashlib.sha256(head).digest()
+        if digest in seen or not _PACKED.match(head) or not (large or _packed_length(memoryview(head))):
+            break
+        seen.add(digest)
+        chunks = _inflated(chain(_cut(head), chunks) if large else _cut(head))
+    while head:
+        yield head
+        more = _taken(chunks, LARGEST_LAYER)
+        head = more and head[-SHARED:] + more
+
+
+def _stretches(data: bytes) -> Iterator[tuple[int, int]]:
+    return (m.span() for m in _READABLE.finditer(data) if m.end() - m.start() >= _LEAST)
+
+
+def _runs(text: str) -> Iterator[tuple[bytes, np.ndarray, list[int]]]:
+    """Base64 runs without their line ends: the characters, their places in ``text``, and where new lines begin.
+
+    A line that begins with a secret of its own starts a new run, so that lists of encoded secrets stay apart."""
+    for m in _BASE64.finditer(text):
+        lines: list[list[tuple[int, int]]] = []
+        for line in _LINE.finditer(text, *m.span()):
+            start = line[0][:12].translate(_STANDARD).encode()
+            if not lines or _SECRET_START.match(binascii.a2b_base64(start[: len(start) // 4 * 4])):
+                lines.append([])
+            lines[-1].append(line.span())
+        for some in lines:
+            run = "".join([text[a:b] for a, b in some]).translate(_STANDARD).encode()
+            places = np.concatenate([np.arange(a, b) for a, b in some])
+            yield run, places, np.cumsum([b - a for a, b in some])[:-1].tolist()
+
+def _base64_layers(layer: Layer) -> Iterator[tuple[Layer, bool]]:
+    """Decoded layers, and whether each is a piece of a large one."""
+    for run, places, breaks in _runs(layer.text):
+        packed: list[tuple[int, int]] = []  # characters of the run that hold compressed data
+        views = []
+        for skip in range(4):
+            body = run[skip:]
+            body = body[: len(body) - (len(body) % 4 == 1)]
+            data = binascii.a2b_base64(body + b"=" * (-len(body) % 4))
+            views.append(data)
+            upto = 0
+            for m in _PACKED.finditer(data):
+                if m.start() < upto or not (length := _packed_length(memoryview(data)[m.start() :])):
+                    continue
+                upto = m.start() + length
+                packed.append((skip + 8 * m.start() // 6, skip + (8 * upto - 1) // 6 + 1))
+                begin, end = layer.span(int(places[packed[-1][0]]), int(places[packed[-1][1] - 1]) + 1)
+                for piece in _contents(memoryview(data)[m.start() : upto]):
+                    text = "\0".join([piece[a:b].decode() for a, b in _stretches(piece)])
+                    if text:
+                        spans = (np.broadcast_to(np.int64(x), len(text)) for x in (begin, end))
+                        yield Layer(text, *spans), len(piece) >= LARGEST_LAYER
+        for skip, data in enumerate(views):
+            # Six bits a character: byte i lies in characters 8i // 6 to (8i + 7) // 6.
+            edges = [(b - skip) * 6 // 8 for b in breaks]
+            for a, b in _stretches(data):
+                if b < len(data) and edges:  # a line that is not readable to its end does not belong to the text
+                    b = max((e for e in edges if a < e <= b), default=b)
+                if any(c <= skip + 8 * a // 6 and skip + (8 * b - 1) // 6 < d for c, d in packed):
+                    continue
+                text = data[a:b].decode(errors="ignore")
+                last = a + np.cumsum([len(c.encode()) for c in text])
+                before = np.concatenate([[a], last[:-1]])
+                first, final = places[skip + 8 * before // 6], places[skip + (8 * last - 1) // 6]
+                if layer.start is None:
+                    yield Layer(text, first, final + 1), False
+                else:
+                    yield Layer(text, layer.start[first], layer.end[final]), False
+
+
+def _search(top: Layer, level: int, found: dict[tuple[str, int, int], int]) -> None:
+    """Add the secrets of a layer and of all that it holds to ``found``, with the lowest level of each."""
+    worklist, seen = deque([(top, level)]), {(top.text, *top.span(0, len(top.text)))} if top.text else set()
+    while worklist:
+        layer, depth = worklist.popleft()
+        for kind, a, b in scan(layer.text):
+            key = (kind, *layer.span(a, b))
+            found[key] = min(depth, found.get(key, depth))
+        inner = [(_percent_layer(layer), False)] if "%" in layer.text else []
+        inner += [(_escape_layer(layer), False)] if "\\" in layer.text else []
+        for new, large in chain(inner, _base64_layers(layer)):
+            if large:  # searched at once, so that one piece is held at a time
+                _search(new, depth + 1, found)
+            elif new and new.text and (key := (new.text, *new.span(0, len(new.text)))) not in seen:
+                seen.add(key)
+                worklist.append((new, depth + 1))
 
 
 def find_secrets(text: str) -> list[tuple[str, int, int, int]]:
@@ -169,18 +271,7 @@ def find_secrets(text: str) -> list[tuple[str, int, int, int]]:
     Layer 0 is the text itself; deeper ones count the decodings.  Spans are code points of ``text``,
     end exclusive.  A span found in several layers is reported once, with the lowest."""
     found: dict[tuple[str, int, int], int] = {}
-    worklist, seen = deque([(Layer(text), 0)]), {(text, 0, len(text))}
-    while worklist:
-        layer, depth = worklist.popleft()
-        for kind, a, b in scan(layer.text):
-            found.setdefault((kind, *layer.span(a, b)), depth)
-        inner = [_percent_layer(layer)] if "%" in layer.text else []
-        inner += [_escape_layer(layer)] if "\\" in layer.text else []
-        inner += _base64_layers(layer)
-        for new in inner:
-            if new and (key := (new.text, *new.span(0, len(new.text)))) not in seen:
-                seen.add(key)
-                worklist.append((new, depth + 1))
+    _search(Layer(text), 0, found)
     order = {kind: i for i, kind in enumerate(KINDS)}
     return sorted(((*key, depth) for key, depth in found.items()), key=lambda s: (s[1], order[s[0]], s[2]))
 

@@ -20,6 +20,7 @@ import re
 from collections.abc import Iterator
 from functools import lru_cache
 from hashlib import sha256
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +32,7 @@ from txnlake.llm.common import read_table, save_table, slices
 # Distinct words whose alignment one worker remembers before it starts afresh.
 REMEMBERED_WORDS = 500_000
 # Characters of text in one block.
-BLOCK_CHARACTERS = 4 << 20
+BLOCK_CHARACTERS = 2 << 20
 _MARK = "▁"  # SentencePiece's sign for a space
 _DOCUMENT = ["n_a", "n_b", "n_groups", "n_links"]
 
@@ -50,6 +51,11 @@ def _sums(values: np.ndarray, ends: np.ndarray) -> np.ndarray:
     return np.diff(total[np.concatenate([[0], ends])])
 
 
+def _distinct(values: np.ndarray) -> np.ndarray:
+    ordered = np.sort(values)
+    return ordered[np.append(True, ordered[1:] != ordered[:-1])] if len(ordered) else ordered
+
+
 def _spread(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The positions start, start + 1, ... of several ranges, one after another."""
     ends = np.cumsum(lengths)
@@ -93,22 +99,37 @@ class Aligner:
         self.whole = np.zeros(0, dtype=bool)  # whether the tokens' bytes are the word's
         self.links = np.zeros(0, dtype=np.int64)
 
-    def _learn(self, words: list[str]) -> None:
-        texts = [" " + w for w in words]
-        a = [e.ids for e in self._a.encode_batch(texts, add_special_tokens=False)]
+    def _encode(self, runs: list[list[str]]) -> Iterator[tuple[list[str], list[int], list[int], list[int]]]:
+        """(words, their A ids, their B ids, bytes of each word) of runs of words, each encoded as one text.
+
+        If some tokens don't give back the text, each of its words is tried alone; one that fails has no ids and bytes."""
+        texts = ["".join([" " + w for w in run]) for run in runs]
+        a = [e.ids for e in self._a.encode_batch_fast(texts, add_special_tokens=False)]
         # A line end keeps the tokenizer from adding a space of its own; both come as the first two pieces.
         b = [ids[2:] for ids in self._b.encode(["\n" + t for t in texts], num_threads=1)]
-        for at, text in enumerate(texts):
+        for run, text, ids_a, ids_b in zip(runs, texts, a, b):
             data = text.encode()
-            if b"".join([self._bytes_a[i] for i in a[at]]) != data or b"".join([self._bytes_b[i] for i in b[at]]) != data:
-                a[at] = b[at] = []
-        n_a, n_b = (np.array([len(ids) for ids in side]) for side in (a, b))
-        ids_a, ids_b = (np.array([i for ids in side for i in ids], dtype=np.int64) for side in (a, b))
+            if b"".join([self._bytes_a[i] for i in ids_a]) == data == b"".join([self._bytes_b[i] for i in ids_b]):
+                yield run, ids_a, ids_b, [len(w.encode()) + 1 for w in run]
+            elif len(run) > 1:
+                yield from self._encode([[w] for w in run])
+            else:
+                yield run, [], [], [0]
+
+    def _learn(self, words: list[str]) -> None:
+        plain = [w for w in words if w and not w[-1].isspace()]
+        runs = [plain[at : at + 1000] for at in range(0, len(plain), 1000)]
+        runs += [[w] for w in words if not w or w[-1].isspace()]  # these may join with a space that follows
+        words, ids_a, ids_b, sizes = (list(chain.from_iterable(x)) for x in zip(*self._encode(runs)))
+        ids_a, ids_b = (np.array(ids, dtype=np.int64) for ids in (ids_a, ids_b))
         # All words one after another: both sides have the same bytes, so their positions agree.
         ends_a, ends_b = np.cumsum(self._lengths[0][ids_a]), np.cumsum(self._lengths[1][ids_b])
-        cuts, both = np.union1d(ends_a, ends_b), np.intersect1d(ends_a, ends_b)
-        word_ends = np.concatenate([[0], ends_a])[np.cumsum(n_a)]
-        n_links, n_groups = (np.diff(np.searchsorted(at, word_ends, "right"), prepend=0) for at in (cuts, both))
+        cut = np.zeros(ends_a[-1] + 1 if len(ends_a) else 1, dtype=np.int8)
+        cut[ends_a] = 1
+        cut[ends_b] += 1
+        cuts, both = np.flatnonzero(cut), np.flatnonzero(cut == 2)
+        ends = np.cumsum(sizes)
+        n_a, n_b, n_groups, n_links = (np.diff(np.searchsorted(at, ends, "right"), prepend=0) for at in (ends_a, ends_b, both, cuts))
         # Two tokens share exactly one stretch between neighbouring cuts.
         links = ids_a[np.searchsorted(ends_a, cuts)] << 32 | ids_b[np.searchsorted(ends_b, cuts)]
         self._groups += self._written(ids_a, ids_b, ends_a, ends_b, both, np.cumsum(n_a + n_b))
@@ -202,11 +223,11 @@ def _aligned_blocks(docs: DataFrame, definition_a: str, model_b: bytes) -> DataF
                 link, pairs, irregular = place[link], pairs[order], int((~plain).sum())
                 # Documents by pair: each document's distinct words, then their distinct pairs.
                 owner = np.repeat(np.arange(len(ends)), np.diff(ends, prepend=0))
-                once = np.unique(owner * len(words) + own)
+                once = _distinct(owner * len(words) + own)
                 doc, word = np.divmod(once, max(len(words), 1))
                 starts = np.cumsum(n_links) - n_links
                 held = link[_spread(starts[word], n_links[word])]
-                once = np.unique(np.repeat(doc, n_links[word]) * len(pairs) + held)
+                once = _distinct(np.repeat(doc, n_links[word]) * len(pairs) + held)
                 by_pair = np.bincount(once % max(len(pairs), 1), minlength=len(pairs))
                 np.add.at(plain_docs, pairs[irregular:] >> 32, by_pair[irregular:])
                 row = [batch.column("doc_id").slice(first, len(texts)), digests, *counts, ends, own, np.cumsum(n_links), link,

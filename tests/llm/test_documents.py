@@ -58,6 +58,22 @@ def test_fixed_sets_never_cost_a_sequence():
         assert plan.sequences + (_fewest(rest, capacity) if rest else 0) == _fewest(sizes, capacity)
 
 
+def test_word_ids_equal_the_tokenizers_own():
+    from tokenizers import Tokenizer
+
+    own = Tokenizer.from_file(packing.tokenizer_path())
+    r, texts = random.Random(6), ["toplam Σ ve İzmir", "İ\u0323 İ", "ﬁ יִ क़", "ΑΣ ΑΣ, <|endoftext|> x<|y"]
+    odd = "aZ é\u0301\u0323\u0307İıΣσςßǅﬁ\ufb1d\u0958\u212b\u1e9e'’.,!<|>_-09\n\t\r\x0b\x1c\x85\u3000中😀\u200d"
+    for _ in range(3000):
+        texts.append("".join(r.choice(odd) if r.random() < 0.7 else chr(r.choice([r.randrange(0x20, 0xD800), r.randrange(0xE000, 0x20000)])) for _ in range(r.randint(1, 25))))
+    encoder = packing.WordEncoder(own.to_str())
+    for at in range(0, len(texts), 500):
+        some = texts[at : at + 500]
+        wanted = [e.ids for e in own.encode_batch(some, add_special_tokens=False)]
+        wrong = [t for t, ids, data in zip(some, wanted, encoder.encode(some)) if np.frombuffer(data, "<u4").tolist() != ids]
+        assert not wrong, ascii(wrong[:5])
+
+
 def test_packing_keeps_every_token_once(spark, docs):
     from tokenizers import Tokenizer
 

@@ -20,6 +20,7 @@ from bisect import bisect_left, insort
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
+from unicodedata import normalize
 
 import numpy as np
 import pyarrow as pa
@@ -62,8 +63,20 @@ class WordEncoder:
             some = words[at : at + 2000]
             ids = np.asarray(self._tokenizer.encode(" ".join(some), add_special_tokens=False).ids, dtype="<u4")
             cuts = (4 * (np.flatnonzero(self._ends_word[ids]) + 1)).tolist()
-            data = ids.tobytes()
-            self._known.update(zip(some, [data[a:b] for a, b in zip([0, *cuts], cuts)], strict=True))
+            if len(cuts) == len(some):
+                data = ids.tobytes()
+                self._known.update(zip(some, [data[a:b] for a, b in zip([0, *cuts], cuts)]))
+            else:  # the tokenizer takes a letter for something else
+                self._encode_singly(some)
+
+    def _encode_singly(self, words: list[str]) -> None:
+        for word, got in zip(words, self._tokenizer.encode_batch(words, add_special_tokens=False)):
+            self._known[word] = np.asarray(got.ids, dtype="<u4").tobytes()
+
+    @staticmethod
+    def _is_letters(word: str) -> bool:
+        """Whether a word is of letters only, also as the tokenizer writes it: composed and in lower case."""
+        return word.isalpha() and (word.isascii() or normalize("NFC", word).lower().isalpha())
 
     def _learn(self, words: set[str]) -> None:
         known = self._known
@@ -73,12 +86,12 @@ class WordEncoder:
             new = words
         letters, other, parts = set(), set(), []
         for word in new:
-            if word.isalpha():
+            if self._is_letters(word):
                 letters.add(word)
                 continue
             # "word," always falls apart into the ids of "word" and ",": learn the parts once.
             stem = word.rstrip(_PUNCTUATION)
-            if stem.isalpha():
+            if self._is_letters(stem):
                 rest = word[len(stem) :]
                 letters.add(stem)
                 other.add(rest)
@@ -86,16 +99,14 @@ class WordEncoder:
             else:
                 other.add(word)
         self._encode_letters(list(letters.difference(known)))
-        rare = list(other.difference(known))
-        for word, got in zip(rare, self._tokenizer.encode_batch(rare, add_special_tokens=False)):
-            known[word] = np.asarray(got.ids, dtype="<u4").tobytes()
+        self._encode_singly(list(other.difference(known)))
         for word, stem, rest in parts:
             known[word] = known[stem] + known[rest]
 
     @staticmethod
     def _words(text: str) -> list[str]:
         # Lower case first, so that fewer words differ; not where context or case matters to it.
-        if "\u03a3" not in text and "<|" not in text:
+        if not any(sign in text for sign in ("\u03a3", "\u0130", "<|")):
             text = text.lower()
         return text.replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ")
 

@@ -26,6 +26,21 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().getName() for status in fs.listStatus(hpath)]
 
 
+def list_files(spark: SparkSession, path: str) -> list[tuple[str, int]]:
+    """Name and modification time of the data files directly under ``path``."""
+    fs, hpath = _fs_path(spark, path)
+    if not fs.exists(hpath):
+        return []
+    files = [(s.getPath().getName(), int(s.getModificationTime())) for s in fs.listStatus(hpath) if s.isFile()]
+    return sorted(f for f in files if f[0][0] not in "_.")
+
+
+def rename(spark: SparkSession, source: str, target: str) -> bool:
+    """Move a file to a name that is free; False if that fails."""
+    fs, hpath = _fs_path(spark, source)
+    return bool(fs.rename(hpath, _fs_path(spark, target)[1]))
+
+
 def fingerprint(spark: SparkSession, path: str) -> list[str]:
     """Name, size and time of the file at ``path``, or of the files directly under it."""
     fs, hpath = _fs_path(spark, path)

@@ -23,6 +23,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Many small landing files: list them in a few tasks instead of one task each.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
 }
 
 

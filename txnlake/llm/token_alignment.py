@@ -30,9 +30,9 @@ from pyspark.sql import functions as F
 from txnlake.llm.common import read_table, save_table, slices
 
 # Distinct words whose alignment one worker remembers before it starts afresh.
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 250_000
 # Characters of text in one block.
-BLOCK_CHARACTERS = 2 << 20
+BLOCK_CHARACTERS = 1 << 20
 _MARK = "▁"  # SentencePiece's sign for a space
 _DOCUMENT = ["n_a", "n_b", "n_groups", "n_links"]
 

@@ -64,6 +64,19 @@ def test_names_do_not_hide_the_article():
     assert html_text.main_text(f"<body><div>{story}</div>{thread}</body>") == want
 
 
+def test_long_furniture_beside_a_short_article():
+    extra = "<p>Read this too, it is long, and, as ever, of no use to you.</p>" * 30
+    story = "<p>A short text, but the one that matters.</p>"
+    for name in ("sidebar", "advert", "cookie-notice", "newsletter"):
+        for body in (f"<article>{story}</article>", f"<main>{story}</main>", f"<div>{story}</div>", story):
+            for page in (f"{body}<div class={name}>{extra}</div>", f"<div id={name}>{extra}</div>{body}"):
+                assert html_text.main_text(f"<body><h1>Site</h1>{page}</body>").endswith("A short text, but the one that matters.")
+                assert "of no use" not in html_text.main_text(f"<body>{page}</body>")
+                wrapped = html_text.main_text(f"<body><form class=widget>{page}</form></body>")
+                assert "of no use" not in wrapped and "matters" in wrapped
+    assert "of no use" not in html_text.main_text(f"<body><article>{story}</article><form>{extra}</form></body>")
+
+
 def test_short_sections_stay():
     long_part = "<p>" + "Some words, and more, " * 40 + "end.</p>"
     links = "<div><a href=/a>One</a> <a href=/b>Two</a></div>"

@@ -4,7 +4,7 @@ Each paragraph earns points for its length and its commas, less for links, and p
 and, by half, to the element above.  The element with the most points, discounted by its share of link
 text, holds the article; siblings that look like parts of it are kept too.  Elements that are page furniture
 by their tag or name (menus, headers, footers, adverts, comments and the like) do not take part.  Names can
-mislead, so an element that holds most of the page's text is not furniture, whatever it is called.
+mislead: an element that holds most of the page's text is not furniture if the page has no article outside it.
 """
 
 from __future__ import annotations
@@ -54,6 +54,8 @@ COMPANIONS = set(
 ARTICLE_NAMES = set("article body content entry main post story text".split())
 PARAGRAPHS = set("p pre blockquote li dd dt td th h1 h2 h3 h4 h5 h6 figcaption summary".split())
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+# Shorter texts, such as a date or an author's name, do not show where the article is.
+SHORTEST_PARAGRAPH = 25
 # A start tag ends open elements of these kinds, up to the nearest of the second set.
 _ENDS = {
     "li": ({"li"}, {"ul", "ol", "menu"}),
@@ -129,23 +131,50 @@ class _Page:
         self.bonus.append(25.0 if tag in ("article", "main") else 10.0 if article else 0.0)
 
     def _bar_named(self) -> None:
-        """Bar comments, then what else is furniture by name and holds at most half of the text that is left."""
+        """Bar comments, unless the page has nothing else, then what else is furniture by name."""
         for kind in ("comments", "furniture"):
             if kind not in self.named:
                 continue
-            held = [0] * len(self.tag)
-            for owner, text, linked in self.blocks:
-                if not self.barred[owner]:
-                    held[owner] += len(text) - linked
-            for e in range(len(held) - 1, 0, -1):
-                held[self.parent[e]] += held[e]
+            spared = self._wrappers() if kind == "furniture" else set()
             barred = self.barred.copy()
-            for e in range(1, len(held)):
-                out = self.named[e] == kind and (kind == "comments" or 2 * held[e] <= held[0])
-                barred[e] = barred[e] or barred[self.parent[e]] or out
+            for e in range(1, len(barred)):
+                barred[e] = barred[e] or barred[self.parent[e]] or self.named[e] == kind and e not in spared
             if kind == "furniture" or any(len(text) > linked and not barred[owner] for owner, text, linked in self.blocks):
                 self.barred = barred
 
+    def _wrappers(self) -> set[int]:
+        """Elements with the name of furniture that wrap the page's article.
+
+        Only elements with over half of the text come into question; they lie inside each other.  Of these, as
+        many are spared from outside in as it takes to free an article element or, if there is none, a paragraph."""
+        n = len(self.tag)
+        held = [0] * n
+        for owner, text, linked in self.blocks:
+            if not self.barred[owner]:
+                held[owner] += len(text) - linked
+        for e in range(n - 1, 0, -1):
+            held[self.parent[e]] += held[e]
+        large = [e for e in range(1, n) if self.named[e] == "furniture" and not self.barred[e] and 2 * held[e] > held[0]]
+        if not large:
+            return set()
+        # For each element: the large ones around it, whether other furniture is, and whether an article is.
+        around, hidden, article, heading = [0] * n, self.barred.copy(), [False] * n, [False] * n
+        candidates = set(large)
+        for e in range(1, n):
+            above = self.parent[e]
+            around[e] = around[above] + (e in candidates)
+            hidden[e] = hidden[e] or hidden[above] or self.named[e] == "furniture" and e not in candidates
+            article[e] = article[above] or self.tag[e] in ("article", "main")
+            heading[e] = heading[above] or self.tag[e] in HEADINGS
+        articles, paragraphs = [], []
+        for owner, text, linked in self.blocks:
+            if not hidden[owner] and not heading[owner] and 2 * linked < len(text):
+                if article[owner]:
+                    articles.append(around[owner])
+                elif len(text) >= SHORTEST_PARAGRAPH:
+                    paragraphs.append(around[owner])
+        return set(large[: min(articles or paragraphs or [len(large)])])
+
     def _close(self, kinds: set[str], stop: set[str]) -> None:
         """End the innermost open element of ``kinds``, and all inside it, unless ``stop`` comes first."""
         for at in range(len(self._open) - 1, 0, -1):

@@ -141,6 +141,27 @@ def test_encoded_secrets_inside_longer_runs(monkeypatch):
         assert [s[0] for s in secret_scan.find_secrets(base64.b64encode(large).decode())] == ["assign"]
 
 
+def test_deeply_nested_escapes():
+    # Made-up credentials under thousands of escapes.
+    for nested in ("%" + "25" * 4000 + "70assword=abcdefgh1", "%7" + "%3" * 4000 + "%30assword=abcdefgh1",
+                   "\\x5c" + "x5c" * 4000 + "u0070assword=abcdefgh1"):
+        text = f"é {nested} end"
+        found = [s for s in secret_scan.find_secrets(text) if s[0] == "assign"]
+        assert [(a, b) for _, a, b, _ in found] == [(2, len(text) - 4)]
+    accent = "caf%" + "25" * 50 + "C3%" + "25" * 50 + "A9 token=abcdefgh12"
+    assert [s[0] for s in secret_scan.find_secrets(accent) if s[0] != "hex"] == ["assign"]
+
+
+def test_encoded_blocks_across_pieces_of_a_large_layer(monkeypatch):
+    monkeypatch.setattr(secret_scan, "LARGEST_LAYER", 1000)
+    monkeypatch.setattr(secret_scan, "SHARED", 100)
+    noise = random.Random(3).randbytes(900)
+    block = base64.b64encode(gzip.compress(noise + b" password = hunter2hunter2 " + noise))  # made up
+    for before in range(0, 2000, 190):
+        layer = b"some words. " * 200 + b"." * before + b" " + block + b" more words." * 200
+        assert "assign" in [s[0] for s in secret_scan.find_secrets(base64.b64encode(zlib.compress(layer)).decode())]
+
+
 def test_redaction_leaves_clean_texts_alone(spark):
     rows = [(1, "clean", 5), (2, None, None), (3, "a token=abcdefgh12 b", 20), (3, "", 0)]
     done = secret_scan.redact(spark.createDataFrame(rows, "doc_id long, text string, n_chars long"))
@@ -302,6 +323,22 @@ def test_rows_without_id_do_not_fill_the_sample(spark, sample):
     assert len(sample) == 30
 
 
+def test_long_texts_are_sampled_in_part(spark, sample):
+    long_text = "".join(chr(0x4E00 + i % 5000) for i in range(150_000))
+    docs = spark.createDataFrame([(1, "short text", "en"), (2, long_text, "zh")], "doc_id long, text string, lang string")
+    language_id.learn(docs)
+    (short, _), (piece, own) = sample
+    assert short == "short text" and own == "zh" and len(piece) == 20_000 and piece in long_text
+
+
+def test_languages_without_spaces_are_learned():
+    # In either language every text begins alike; only what follows tells them apart.
+    texts = {"a": "同同同同同同" + "天地玄黃" * 40, "b": "同同同同同同" + "かなもじ" * 40}
+    network = language_id.train([*texts.values()], [*texts], steps=150)
+    chance = language_id.classify(network, [*texts.values()])
+    assert chance[0, 0] > 0.8 and chance[1, 1] > 0.8
+
+
 def test_languages_of_held_out_texts(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
     network = language_id.learn(docs.where(~language_id.held_out()), 400)

@@ -50,8 +50,8 @@ class ItemAutomaton:
             for word in words:
                 state = self._extend(state, word)
         self.items: list[set[int]] = [set() for _ in self.step]
-        # Items shorter than a window count as one window; by the state that spells them and their length.
-        self.short: dict[tuple[int, int], set[int]] = {}
+        # Items shorter than a window count as one window; for the state that spells them, by their length.
+        self.short: dict[int, dict[int, set[int]]] = {}
         for number, words in enumerate(items):
             state = 0
             for word in words:
@@ -62,7 +62,7 @@ class ItemAutomaton:
             if 0 < len(words) < window:
                 while self.length[self.link[state]] >= len(words):
                     state = self.link[state]
-                self.short.setdefault((state, len(words)), set()).add(number)
+                self.short.setdefault(state, {}).setdefault(len(words), set()).add(number)
         self._short_above: dict[int, list[tuple[int, set[int]]]] = {}
         self.has_short = bool(self.short)
 
@@ -100,7 +100,7 @@ class ItemAutomaton:
         if known is None:
             known, above = [], state
             while above > 0:
-                known += [(n, owners) for (at, n), owners in self.short.items() if at == above]
+                known += self.short.get(above, {}).items()
                 above = self.link[above]
             self._short_above[state] = known
         return known

@@ -24,7 +24,9 @@ from txnlake.llm.common import read_table, slices, without
 UNKNOWN = "und"
 # Labelled documents of each language that the network learns from; they are chosen by a hash.
 TRAINING_DOCUMENTS = 300
-# Longer words run through the network in pieces of this many bytes; training takes their first few.
+# Longer texts give the sample one piece of this many characters, from a place chosen by the hash.
+TRAINING_CHARACTERS = 20_000
+# Longer words run through the network in pieces: of so many bytes when texts are judged, and when it learns.
 LONGEST = 32
 TRAINING_BYTES = 14
 UNITS, STEPS, BATCH = 16, 500, 512
@@ -130,7 +132,12 @@ def train(texts: list[str], languages: list[str], steps: int = STEPS, seed: int
     r = np.random.default_rng(seed)
     names = sorted(set(languages))
     words = [
-        [w[:TRAINING_BYTES] for t, own in zip(texts, languages) if own == name for w in t.encode().split()] or [b" "]
+        [
+            w[a : a + TRAINING_BYTES]
+            for t, own in zip(texts, languages) if own == name
+            for w in t.encode().split()
+            for a in range(0, len(w), TRAINING_BYTES)
+        ] or [b" "]
         for name in names
     ]
     network = Network.fresh(names, seed=seed)
@@ -200,10 +207,11 @@ def learn(labelled: DataFrame, documents: int = TRAINING_DOCUMENTS) -> Network |
     ``lang``), so that rare languages are learned too.
 
     Those with the lowest hashes of ``doc_id`` and ``text`` are taken, so that missing and repeated ids do no harm;
-    only they reach the driver.  Rows without text or language, and texts of over 100,000 characters, are
-    ignored.  None if no row is left."""
-    known = labelled.where("lang IS NOT NULL AND length(text) BETWEEN 1 AND 100000")
-    known = known.select("doc_id", "text", "lang", F.xxhash64("doc_id", "text").alias("_hash"))
+    only they reach the driver, long texts as a piece of ``TRAINING_CHARACTERS``.  Rows without text or language
+    are ignored.  None if no row is left."""
+    known = labelled.where("lang IS NOT NULL AND text <> ''").withColumn("_hash", F.xxhash64("doc_id", "text"))
+    start = F.pmod("_hash", F.greatest(F.length("text") - TRAINING_CHARACTERS, F.lit(0)) + 1).cast("int") + 1
+    known = known.select("doc_id", F.substring("text", start, F.lit(TRAINING_CHARACTERS)).alias("text"), "lang", "_hash")
     counts = known.groupBy(F.col("lang").alias("_lang")).agg(F.approx_count_distinct("_hash").alias("_n"))
     # Half as many again and a few more pass the hash, as the counts are estimates; the exact number is cut from them.
     parts, enough = 1 << 30, 1.5 * documents + 50

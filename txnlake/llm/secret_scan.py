@@ -5,7 +5,8 @@ escapes, base64 runs, and zlib or gzip data inside base64.  A base64 run may go
 characters may stand before or behind the encoded part, so runs are decoded from each of their first four
 characters, and every readable stretch counts.  Each new layer is scanned and unwrapped
 again until nothing new appears.  A layer seen before at the same place is not taken up twice, so texts
-that decode to themselves end.  Findings keep the span of the original text they come from.
+that decode to themselves end.  Escapes nested deeply in each other are resolved in one pass.  Findings keep the
+span of the original text they come from.
 """
 
 from __future__ import annotations
@@ -36,7 +37,16 @@ _ASSIGN = re.compile(KINDS["assign"][0], re.IGNORECASE | re.ASCII)
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")  # runs are maximal, so a least length may stand in the pattern
 _HEX = re.compile(r"[0-9a-f]{32,}")
 
-# A compressed layer larger than this is scanned in pieces, which share some bytes with their neighbours.
+# Layers at this depth have all escapes resolved at once that stand for ASCII characters; only these can nest.
+SETTLED_LEVEL = 4
+# An escape for an ASCII character at the end of a text.
+_NESTED = re.compile(
+    r"(?:%([0-7][0-9A-Fa-f])|\\x([0-7][0-9A-Fa-f])|\\u00([0-7][0-9A-Fa-f])|\\u\{0*([0-7]?[0-9A-Fa-f])\}|\\U000000([0-7][0-9A-Fa-f]))\Z"
+)
+_ESCAPE_ENDS = frozenset("0123456789ABCDEFabcdef}")
+
+# A compressed layer larger than this is scanned in pieces, which share some bytes with their neighbours.  None ends
+# inside an encoded run that is longer than the shared part.
 LARGEST_LAYER = 32 << 20
 SHARED = 1 << 20
 
@@ -48,6 +58,7 @@ _ESCAPE = re.compile(
 _BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}(?:[ \t]*\r?\n[ \t]*[A-Za-z0-9+/_-]+)*")
 _STANDARD = str.maketrans("-_", "+/")
 _LINE = re.compile(r"[A-Za-z0-9+/_-]+")
+_RUN_BYTES = b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-\r\n"
 _PACKED = re.compile(rb"\x1f\x8b\x08|\x78[\x01\x5e\x9c\xda]")
 # UTF-8 without control characters.
 _READABLE = re.compile(
@@ -118,6 +129,26 @@ def _escape_layer(layer: Layer) -> Layer | None:
     return _replaced(layer, pieces) if pieces else None
 
 
+def _settled_layer(layer: Layer) -> Layer | None:
+    """``layer`` with escapes resolved until none for an ASCII character is left, also those that others spell."""
+    text: list[str] = []
+    first: list[int] = []  # where each character begins in the layer
+    for at, character in enumerate(layer.text):
+        text.append(character)
+        first.append(at)
+        while text[-1] in _ESCAPE_ENDS and (m := _NESTED.search("".join(text[-10:]))):
+            length = m.end() - m.start()
+            text[-length:] = [chr(int(m[m.lastindex], 16))]
+            del first[len(text) :]
+    if len(text) == len(layer.text):
+        return None
+    begin = np.array(first)
+    end = np.append(begin[1:], len(layer.text))
+    if layer.start is None:
+        return Layer("".join(text), begin, end)
+    return Layer("".join(text), layer.start[begin], layer.end[end - 1])
+
+
 def _cut(data: bytes | memoryview) -> Iterator[bytes]:
     return (bytes(data[at : at + (1 << 16)]) for at in range(0, len(data), 1 << 16))
 
@@ -182,6 +213,8 @@ def _contents(data: memoryview) -> Iterator[bytes]:
         seen.add(digest)
         chunks = _inflated(chain(_cut(head), chunks) if large else _cut(head))
     while head:
+        while len(head) - len(head.rstrip(_RUN_BYTES)) > SHARED and (more := _taken(chunks, LARGEST_LAYER)):
+            head += more
         yield head
         more = _taken(chunks, LARGEST_LAYER)
         head = more and head[-SHARED:] + more
@@ -255,8 +288,11 @@ def _search(top: Layer, level: int, found: dict[tuple[str, int, int], int]) -> N
         for kind, a, b in scan(layer.text):
             key = (kind, *layer.span(a, b))
             found[key] = min(depth, found.get(key, depth))
-        inner = [(_percent_layer(layer), False)] if "%" in layer.text else []
-        inner += [(_escape_layer(layer), False)] if "\\" in layer.text else []
+        escaped = "%" in layer.text or "\\" in layer.text
+        settled = _settled_layer(layer) if escaped and depth >= SETTLED_LEVEL else None
+        inner = [(settled, False)] if settled else []
+        inner += [(_percent_layer(layer), False)] if "%" in layer.text and not settled else []
+        inner += [(_escape_layer(layer), False)] if "\\" in layer.text and not settled else []
         for new, large in chain(inner, _base64_layers(layer)):
             if large:  # searched at once, so that one piece is held at a time
                 _search(new, depth + 1, found)

@@ -22,7 +22,7 @@ from ..operators.quality import valid_rows as _valid
 from ..schemas import CUSTOMER_KEY, CUSTOMER_TRACKED, VALID_FROM, VALID_TO
 from ..session import new_work_dir, use_lake_conventions
 from ..sources.tables import overwrite_table, read_snapshot, write_snapshot
-from . import analytics, fraud, gold, reports, silver, star, training
+from . import analytics, cross_checks, fraud, gold, reports, sessions, silver, star, training
 from .lake import PROCESSED_AT, Lake, read_raw
 
 AS_OF_DATE = "2025-01-01"
@@ -447,3 +447,15 @@ def fraud_training_set(spark: SparkSession, source_dir: str) -> DataFrame:
     table = new_work_dir(spark, "fraud-training")
     overwrite_table(training.training_set(latest, lake.customer_history(), lake.raw("fraud_reports")), table)
     return spark.read.parquet(table)
+
+
+def cross_row_quality_rules(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Valid transactions checked for repeated ids, unknown customers and unknown accounts, as stored."""
+    lake = _lake(spark, source_dir)
+    checked = cross_checks.cross_checked(lake.silver_txns(), lake.customer_history(), lake.account_history())
+    return cross_checks.store_cross_checked(checked, new_work_dir(spark, "cross-checked"))
+
+
+def customer_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each customer's sessions of transactions no more than 30 minutes apart."""
+    return sessions.sessions(sessions.session_pieces(_lake(spark, source_dir).fact()))

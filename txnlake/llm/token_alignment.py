@@ -31,8 +31,11 @@ from txnlake.llm.common import read_table, save_table, slices
 
 # Distinct words whose alignment one worker remembers before it starts afresh.
 REMEMBERED_WORDS = 250_000
-# Characters of text in one block.
-BLOCK_CHARACTERS = 1 << 20
+# Characters of text in one block, which is one row of the stored blocks.
+BLOCK_CHARACTERS = 1 << 19
+# Blocks that Spark's Parquet reader holds at once; by default it would load whole files of these large rows.
+BLOCKS_READ_AT_ONCE = 8
+_READER_ROWS = "spark.sql.parquet.columnarReaderBatchSize"
 _MARK = "▁"  # SentencePiece's sign for a space
 _DOCUMENT = ["n_a", "n_b", "n_groups", "n_links"]
 
@@ -98,6 +101,7 @@ class Aligner:
         self.counts = np.zeros((4, 0), dtype=np.int64)
         self.whole = np.zeros(0, dtype=bool)  # whether the tokens' bytes are the word's
         self.links = np.zeros(0, dtype=np.int64)
+        self.first_link = np.zeros(0, dtype=np.int64)
 
     def _encode(self, runs: list[list[str]]) -> Iterator[tuple[list[str], list[int], list[int], list[int]]]:
         """(words, their A ids, their B ids, bytes of each word) of runs of words, each encoded as one text.
@@ -269,12 +273,22 @@ def align_tokens(docs: DataFrame, byte_level_file: str, sentencepiece_file: str)
     blocks = save_table(
         _aligned_blocks(docs, definition_a, model_b).withColumn("block", F.monotonically_increasing_id()), "alignment-blocks"
     )
+    usual = spark.conf.get(_READER_ROWS)
+    spark.conf.set(_READER_ROWS, str(BLOCKS_READ_AT_ONCE))
+    try:
+        return _counted(blocks, docs.schema["doc_id"].dataType.simpleString(), _aligner(definition_a, model_b))
+    finally:
+        spark.conf.set(_READER_ROWS, usual)
+
+
+def _counted(blocks: DataFrame, id_type: str, aligner: Aligner) -> tuple[DataFrame, DataFrame]:
+    """(documents, pairs) of stored blocks."""
+    spark = blocks.sparkSession
     numbered = blocks.select("block", F.posexplode(F.arrays_zip("pairs", "docs")).alias("place", "_p"))
     irregular = numbered.select("block", "place", "_p.pairs", "_p.docs")
     totals = save_table(irregular.groupBy("pairs").agg(F.sum("docs").alias("total")), "alignment-totals")
 
     # Both vectors are as long as A's vocabulary, whatever the corpus.
-    aligner = _aligner(definition_a, model_b)
     plain, best = np.zeros(aligner.size, dtype=np.int64), np.zeros(aligner.size, dtype=np.int64)
     summed = blocks.select(F.posexplode("plain_docs").alias("a", "n")).where("n > 0").groupBy("a").agg(F.sum("n").alias("n"))
     for a, n in summed.collect():
@@ -298,7 +312,6 @@ def align_tokens(docs: DataFrame, byte_level_file: str, sentencepiece_file: str)
         columns = [row["ids"], *[row[n] for n in _DOCUMENT], by_document(top), by_document(count), row["sha"]]
         return pa.table([pa.array(c) for c in columns], names=["doc_id", *_DOCUMENT, "n_best", "count_sum", "groups_sha256"])
 
-    id_type = docs.schema["doc_id"].dataType.simpleString()
     counted = irregular.join(totals, "pairs").select(F.col("block").alias("of"), "place", "total")
     documents = blocks.where("ids IS NOT NULL").groupBy("block").cogroup(counted.groupBy("of")).applyInArrow(
         measured, f"doc_id {id_type}, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups_sha256 string"
@@ -307,7 +320,7 @@ def align_tokens(docs: DataFrame, byte_level_file: str, sentencepiece_file: str)
         [(int(a), int(aligner.identity[a]), int(plain[a])) for a in np.flatnonzero(plain)], "a long, b long, docs long"
     )
     pairs = totals.select(F.shiftright("pairs", 32).alias("a"), F.expr("pairs & 4294967295").alias("b"), F.col("total").alias("docs"))
-    return documents, pairs.unionByName(plain_pairs)
+    return save_table(documents, "alignment-documents"), pairs.unionByName(plain_pairs)
 
 
 def document_alignments(spark: SparkSession, folder: str) -> DataFrame:

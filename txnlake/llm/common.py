@@ -35,14 +35,14 @@ def _remove(spark: SparkSession, path: str) -> None:
         return
 
 
-def save_table(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` once to the shared work folder and read it back.
+def save_table(df: DataFrame, name: str, **options: str | int) -> DataFrame:
+    """Write ``df`` once to the shared work folder (with the Parquet writer's ``options``) and read it back.
 
     Used where a costly result is read several times: a lost executor then costs a re-read of
     files, not a second computation.  The folder is removed when the Python process ends."""
     spark = df.sparkSession
     path = new_work_dir(spark, name)
-    df.write.parquet(path)
+    df.write.options(**options).parquet(path)
     atexit.register(_remove, spark, path)
     return spark.read.schema(df.schema).parquet(path)
 

@@ -35,6 +35,8 @@ REMEMBERED_WORDS = 250_000
 BLOCK_CHARACTERS = 1 << 19
 # Blocks that Spark's Parquet reader holds at once; by default it would load whole files of these large rows.
 BLOCKS_READ_AT_ONCE = 8
+# Bytes in one row group: a task holds a whole one while it writes or reads blocks.
+ROW_GROUP = 16 << 20
 _READER_ROWS = "spark.sql.parquet.columnarReaderBatchSize"
 _MARK = "▁"  # SentencePiece's sign for a space
 _DOCUMENT = ["n_a", "n_b", "n_groups", "n_links"]
@@ -271,7 +273,9 @@ def align_tokens(docs: DataFrame, byte_level_file: str, sentencepiece_file: str)
         model_b = file.read()
     spark = docs.sparkSession
     blocks = save_table(
-        _aligned_blocks(docs, definition_a, model_b).withColumn("block", F.monotonically_increasing_id()), "alignment-blocks"
+        _aligned_blocks(docs, definition_a, model_b).withColumn("block", F.monotonically_increasing_id()),
+        "alignment-blocks",
+        **{"parquet.block.size": ROW_GROUP},
     )
     usual = spark.conf.get(_READER_ROWS)
     spark.conf.set(_READER_ROWS, str(BLOCKS_READ_AT_ONCE))
@@ -299,6 +303,7 @@ def _counted(blocks: DataFrame, id_type: str, aligner: Aligner) -> tuple[DataFra
     best = np.maximum(best, plain)
 
     def measured(block: pa.Table, counts: pa.Table) -> pa.Table:
+        _aligner.cache_clear()  # this worker may still hold the words it aligned before
         row = {name: block.column(name)[0].values for name in block.column_names if name not in ("block", "plain_docs")}
         known = {name: row[name].to_numpy() for name in ("ends", "words", "word_ends", "links", "plain", "pairs")}
         count = np.zeros(len(known["pairs"]) + len(known["plain"]), dtype=np.int64)

@@ -20,10 +20,12 @@ import re
 from collections.abc import Iterator
 from functools import lru_cache
 from hashlib import sha256
+from io import BytesIO
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -67,6 +69,18 @@ def _spread(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - (ends - lengths), lengths)
 
 
+def _packed(**arrays: np.ndarray) -> bytes:
+    """Arrays of numbers from 0 on, compressed, each in the narrowest type that holds it."""
+    file = BytesIO()
+    np.savez(file, **{name: a.astype(np.min_scalar_type(a.max(initial=0))) for name, a in arrays.items()})
+    return zstandard.compress(file.getvalue(), 1)
+
+
+def _unpacked(data: bytes) -> dict[str, np.ndarray]:
+    with np.load(BytesIO(zstandard.decompress(data))) as arrays:
+        return dict(arrays)
+
+
 class Aligner:
     """Aligned tokens of words, each with the space before it."""
 
@@ -201,9 +215,8 @@ def _aligned_blocks(docs: DataFrame, definition_a: str, model_b: bytes) -> DataF
     number of documents that hold each; and one row per task that counts documents by the A id of plain pairs."""
     id_type = docs.schema["doc_id"].dataType.simpleString()
     schema = (
-        f"ids array<{id_type}>, sha array<string>, {', '.join(f'{n} array<long>' for n in _DOCUMENT)}, ends array<long>, "
-        "words array<int>, word_ends array<long>, links array<int>, plain array<int>, pairs array<long>, docs array<long>, "
-        "plain_docs array<long>"
+        f"ids array<{id_type}>, sha array<string>, {', '.join(f'{n} array<long>' for n in _DOCUMENT)}, "
+        "packed array<binary>, pairs array<long>, docs array<long>, plain_docs array<long>"
     )
     names = re.findall(r"(\w+) array", schema)
 
@@ -213,7 +226,7 @@ def _aligned_blocks(docs: DataFrame, definition_a: str, model_b: bytes) -> DataF
         types = None
         for batch in batches:
             ids_type = batch.column("doc_id").type
-            types = [ids_type, pa.string(), *[pa.int64()] * 5, pa.int32(), pa.int64(), pa.int32(), pa.int32(), *[pa.int64()] * 3]
+            types = [ids_type, pa.string(), *[pa.int64()] * 4, pa.binary(), *[pa.int64()] * 3]
             for first, texts in slices(batch.column("text"), BLOCK_CHARACTERS):
                 all_words, ends, digests = aligner.align(texts)
                 counts = [_sums(c[all_words], ends) for c in aligner.counts]
@@ -229,15 +242,17 @@ def _aligned_blocks(docs: DataFrame, definition_a: str, model_b: bytes) -> DataF
                 link, pairs, irregular = place[link], pairs[order], int((~plain).sum())
                 # Documents by pair: each document's distinct words, then their distinct pairs.
                 owner = np.repeat(np.arange(len(ends)), np.diff(ends, prepend=0))
-                once = _distinct(owner * len(words) + own)
-                doc, word = np.divmod(once, max(len(words), 1))
+                ordered = np.sort(owner * len(words) + own)  # the order in a document no longer matters, and this packs better
+                doc, word = np.divmod(_distinct(ordered), max(len(words), 1))
                 starts = np.cumsum(n_links) - n_links
                 held = link[_spread(starts[word], n_links[word])]
                 once = _distinct(np.repeat(doc, n_links[word]) * len(pairs) + held)
                 by_pair = np.bincount(once % max(len(pairs), 1), minlength=len(pairs))
                 np.add.at(plain_docs, pairs[irregular:] >> 32, by_pair[irregular:])
-                row = [batch.column("doc_id").slice(first, len(texts)), digests, *counts, ends, own, np.cumsum(n_links), link,
-                       pairs[irregular:] >> 32, pairs[:irregular], by_pair[:irregular], None]
+                steps = np.diff(ordered, prepend=0)  # small numbers
+                packed = _packed(ends=ends, steps=steps, n_links=n_links, links=link, plain=pairs[irregular:] >> 32)
+                row = [batch.column("doc_id").slice(first, len(texts)), digests, *counts, [packed], pairs[:irregular],
+                       by_pair[:irregular], None]
                 yield _row(row, types, names)
         if types is not None:
             yield _row([None] * (len(names) - 1) + [plain_docs], types, names)
@@ -304,21 +319,23 @@ def _counted(blocks: DataFrame, id_type: str, aligner: Aligner) -> tuple[DataFra
 
     def measured(block: pa.Table, counts: pa.Table) -> pa.Table:
         _aligner.cache_clear()  # this worker may still hold the words it aligned before
-        row = {name: block.column(name)[0].values for name in block.column_names if name not in ("block", "plain_docs")}
-        known = {name: row[name].to_numpy() for name in ("ends", "words", "word_ends", "links", "plain", "pairs")}
+        row = {name: block.column(name)[0].values for name in block.column_names if name != "block"}
+        known = {"pairs": row["pairs"].to_numpy(), **_unpacked(row["packed"][0].as_py())}
+        words, word_ends = np.cumsum(known["steps"], dtype=np.int64), np.cumsum(known["n_links"], dtype=np.int64)
+        words %= max(len(word_ends), 1)
         count = np.zeros(len(known["pairs"]) + len(known["plain"]), dtype=np.int64)
         count[counts.column("place").to_numpy()] = counts.column("total").to_numpy()
         count[len(known["pairs"]) :] = plain[known["plain"]]
         top = count == best[np.concatenate([known["pairs"] >> 32, known["plain"]])]
 
         def by_document(values: np.ndarray) -> np.ndarray:
-            return _sums(_sums(values[known["links"]], known["word_ends"])[known["words"]], known["ends"])
+            return _sums(_sums(values[known["links"]], word_ends)[words], known["ends"])
 
         columns = [row["ids"], *[row[n] for n in _DOCUMENT], by_document(top), by_document(count), row["sha"]]
         return pa.table([pa.array(c) for c in columns], names=["doc_id", *_DOCUMENT, "n_best", "count_sum", "groups_sha256"])
 
     counted = irregular.join(totals, "pairs").select(F.col("block").alias("of"), "place", "total")
-    documents = blocks.where("ids IS NOT NULL").groupBy("block").cogroup(counted.groupBy("of")).applyInArrow(
+    documents = blocks.where("ids IS NOT NULL").drop("docs", "plain_docs").groupBy("block").cogroup(counted.groupBy("of")).applyInArrow(
         measured, f"doc_id {id_type}, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups_sha256 string"
     )
     plain_pairs = spark.createDataFrame(

@@ -133,3 +133,17 @@ def test_nearest_vectors_equal_brute_force(spark, monkeypatch):
         assert [got[q, k + 1] for k in range(4)] == [(i, -s) for s, i in scores[:4]]
     assert len(got) == 60
     assert vector_search.nearest(data.select("id", vector_search.whole_numbers(F.col("e")).alias("v")).limit(0), F.lit(True)).count() == 0
+
+
+def test_vectors_are_compared_without_passing_through_the_driver(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "QUERIES_PER_TASK", 20)
+    monkeypatch.setattr(vector_search, "VECTORS_PER_TASK", 30)
+    ids = spark.range(200).select("id", F.transform(F.sequence(F.lit(1), F.lit(4)), lambda i: F.col("id") * i % 17).alias("v"))
+    found = vector_search.nearest(ids, F.col("id") % 4 == 0, 3)
+    got = {(x.query_id, x["rank"]): (x.id, x.score) for x in found.collect()}
+    vectors = {i: np.array([i * c % 17 for c in range(1, 5)]) for i in range(200)}
+    for q in range(0, 200, 4):
+        scores = sorted((-int(v @ vectors[q]), i) for i, v in vectors.items() if i != q)
+        assert [got[q, n + 1] for n in range(3)] == [(i, -s) for s, i in scores[:3]]
+    assert len(got) == 150
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()

@@ -1,8 +1,8 @@
 """Exact nearest vectors by inner product.
 
-Vectors are ordered by length, longest first, and cut into chunks; queries are cut into blocks, and each
-block meets each chunk once.  Inside, all vectors are rotated onto the principal axes of the whole table, so
-that the first few coordinates carry most of a product.  What the others can add is bounded by the product of
+Queries are dealt into shares and vectors into groups, and one task compares each share with each group: it holds its
+queries and takes the vectors as they come, longest first.  Nothing of either passes through the driver.  All vectors
+are rotated onto the principal axes of the whole table, so that the first few coordinates carry most of a product.  What the others can add is bounded by the product of
 the remaining lengths (Cauchy-Schwarz).  Only vectors whose bound reaches the query's best scores so far are
 multiplied out, in whole numbers, so the result is exact.
 """
@@ -10,19 +10,20 @@ multiplied out, in whole numbers, so the result is exact.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby, islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from txnlake.llm.common import read_table, save_table, shuffle_partitions
 
 SCALE = 1024
-QUERIES_PER_BLOCK = 1024
-VECTORS_PER_CHUNK = 16_384
-_STEP = 1024  # vectors that are compared before the thresholds are raised
+QUERIES_PER_TASK = 16_384
+VECTORS_PER_TASK = 131_072
+_STEP = 1024  # vectors that are compared before the thresholds are raised, and queries that are compared at once
 
 
 def whole_numbers(embedding: Column) -> Column:
@@ -55,56 +56,81 @@ def _principal_axes(vectors: DataFrame, width: int) -> np.ndarray:
     return np.linalg.eigh(table.reshape(width, width))[1][:, ::-1]
 
 
-def _gathered(vectors: DataFrame, parts: int, id_type: str) -> DataFrame:
-    """Rows ``part``, ``ids``, ``values``: the vectors of each partition as one block, longest first."""
-
-    def block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = [b for b in batches if b.num_rows]
-        if held:
-            table = pa.Table.from_batches(held).sort_by([("weight", "descending"), ("id", "ascending")]).combine_chunks()
-            for k, at in enumerate(range(0, table.num_rows, VECTORS_PER_CHUNK)):
-                some = table.slice(at, VECTORS_PER_CHUNK).combine_chunks()
-                values = some.column("v").combine_chunks().flatten()
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array([TaskContext.get().partitionId() + (k << 32)], pa.int64()),
-                        pa.ListArray.from_arrays(pa.array([0, some.num_rows], pa.int32()), some.column("id").combine_chunks()),
-                        pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values),
-                    ],
-                    names=["part", "ids", "values"],
-                )
-
-    spread = vectors.repartitionByRange(parts, F.col("weight").desc(), F.xxhash64("id"))
-    return spread.mapInArrow(block, f"part long, ids array<{id_type}>, values array<long>")
-
-
-def best_in_block(
-    query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, axes: np.ndarray, k: int
-) -> list[tuple[int, int, int]]:
-    """(query id, vector id, score) of the ``k`` best vectors of each query, itself left out; ties go to the
-    smaller id.  ``vectors`` come longest first."""
+def _dealt(vectors: DataFrame, shares: int, groups: int) -> DataFrame:
+    """The queries in ``shares`` and the vectors in ``groups``: one partition for each pair of them, the queries first,
+    then the vectors, longest first."""
+    # Rows are numbered as they are read, so that copies of a vector are spread as well.
+    drawn = vectors.withColumn("_drawn", F.xxhash64(F.monotonically_increasing_id()))
+
+    def each(n: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+
+    queries = drawn.where("_query").select("*", F.pmod("_drawn", F.lit(shares)).alias("share"), each(groups).alias("group"))
+    others = drawn.select("*", each(shares).alias("share"), F.pmod("_drawn", F.lit(groups)).alias("group"))
+    both = queries.withColumn("_query", F.lit(True)).unionByName(others.withColumn("_query", F.lit(False)))
+    dealt = both.repartitionById(shares * groups, (F.col("share") * groups + F.col("group")).cast("int"))
+    return dealt.sortWithinPartitions(F.desc("_query"), F.desc("weight"), "id").select("_query", "id", "v")
+
+
+def best_partners(
+    query_ids: np.ndarray, queries: np.ndarray, vectors: Iterator[tuple[np.ndarray, np.ndarray]], axes: np.ndarray, k: int
+) -> Iterator[np.ndarray]:
+    """For each query the rows (query id, vector id, score) of its ``k`` best vectors, itself left out; ties go to the
+    smaller id.  ``vectors`` gives ids and vectors in pieces, longest first."""
     head = max(1, queries.shape[1] // 4)
-    q, x = queries @ axes, vectors @ axes
-    q_rest, x_rest = (np.sqrt((m[:, head:] ** 2).sum(axis=1)) for m in (q, x))
-    q_norm, x_norm = (np.sqrt((m.astype(np.float64) ** 2).sum(axis=1)) for m in (queries, vectors))
+
+    def bounding(m: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Vectors whose product is never below that of the given ones, and the lengths of these."""
+        turned = m @ axes
+        rest = np.sqrt((turned[:, head:] ** 2).sum(axis=1, keepdims=True))
+        return np.hstack([turned[:, :head], rest]), np.sqrt((m.astype(np.float64) ** 2).sum(axis=1))
+
+    q, q_norm = bounding(queries)
     least = np.full(len(queries), -np.inf)
     best: list[np.ndarray] = [np.empty((0, 2), dtype=np.int64)] * len(queries)
-    for at in range(0, len(vectors), _STEP):
-        some = slice(at, at + _STEP)
-        slack = 1e-9 * q_norm * x_norm[at] + 1e-6  # rounding of the rotated products
-        open_ = np.flatnonzero(q_norm * x_norm[at] + slack >= least)
-        if not len(open_):
-            break  # all vectors that follow are shorter still
-        bound = q[open_, :head] @ x[some, :head].T + q_rest[open_, None] * x_rest[None, some] + slack[open_, None]
-        for i, reaches in zip(open_, bound >= least[open_, None]):
-            near = np.flatnonzero(reaches) + at
-            near = near[ids[near] != query_ids[i]]
-            if len(near):
-                found = np.concatenate([best[i], np.stack([-(vectors[near] @ queries[i]), ids[near]], axis=1)])
-                best[i] = found[np.lexsort((found[:, 1], found[:, 0]))[:k]]
-                if len(best[i]) == k:
-                    least[i] = -best[i][-1, 0]
-    return [(int(n), int(v), -int(s)) for n, rows in zip(query_ids, best) for s, v in rows]
+    for ids, some in vectors:
+        x, x_norm = bounding(some)
+        slack = 1e-9 * q_norm * x_norm[0] + 1e-6  # rounding of the rotated products
+        open_ = np.flatnonzero(q_norm * x_norm[0] + slack >= least)  # the others are done: what follows is shorter still
+        for at in range(0, len(open_), _STEP):
+            block = open_[at : at + _STEP]
+            reaches = q[block] @ x.T >= (least - slack)[block, None]
+            for row in np.flatnonzero(reaches.any(axis=1)):
+                i, near = block[row], np.flatnonzero(reaches[row])
+                near = near[ids[near] != query_ids[i]]
+                if len(near):
+                    found = np.concatenate([best[i], np.stack([-(some[near] @ queries[i]), ids[near]], axis=1)])
+                    best[i] = found[np.lexsort((found[:, 1], found[:, 0]))[:k]]
+                    if len(best[i]) == k:
+                        least[i] = -best[i][-1, 0]
+    for n, found in zip(query_ids, best):
+        yield np.stack([np.full(len(found), n), found[:, 1], -found[:, 0]], axis=1)
+
+
+def _compared(vectors: DataFrame, shares: int, groups: int, axes: np.ndarray, k: int) -> DataFrame:
+    """The best vectors of each group for each query."""
+
+    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[bool, np.ndarray, np.ndarray]]:
+        for batch in batches:
+            n = pc.sum(batch.column("_query")).as_py() or 0  # queries come first
+            for is_query, part in ((True, batch.slice(0, n)), (False, batch.slice(n))):
+                for at in range(0, part.num_rows, _STEP):
+                    piece = part.slice(at, _STEP)
+                    yield is_query, piece.column("id").to_numpy(), _matrix(piece.column("v"))
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
+        for is_query, same in groupby(pieces(batches), key=lambda piece: piece[0]):
+            if is_query:
+                held = [piece[1:] for piece in same]
+            elif held:
+                ids, queries = (np.concatenate(c) for c in zip(*held))
+                found = best_partners(ids, queries, (piece[1:] for piece in same), axes, k)
+                while rows := list(islice(found, _STEP)):
+                    columns = np.concatenate(rows).T.copy()
+                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["query_id", "id", "score"])
+
+    return _dealt(vectors, shares, groups).mapInArrow(compare, "query_id long, id long, score long")
 
 
 def nearest(vectors: DataFrame, is_query: Column, k: int = 10) -> DataFrame:
@@ -120,12 +146,12 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 10) -> DataFrame:
     stored = save_table(usable.withColumns({"weight": weight, "_query": is_query}), "search-vectors")
     results = None
     for row in stored.groupBy(F.size("v").alias("width")).agg(F.count(F.lit(1)).alias("n"), F.count_if("_query").alias("q")).collect():
+        if not row.q:
+            continue
         same = stored.where(F.size("v") == row.width)
         axes = _principal_axes(same, row.width)
-        parts = max(-(-row.n // VECTORS_PER_CHUNK), min(shuffle_partitions(spark), -(-row.n // _STEP)))
-        chunks = save_table(_gathered(same.drop("_query"), parts, "long"), "search-chunks")
-        blocks = _gathered(same.where("_query").drop("_query"), -(-row.q // QUERIES_PER_BLOCK) or 1, "long")
-        found = _compared(blocks, chunks, axes, k)
+        groups = max(-(-row.n // VECTORS_PER_TASK), min(shuffle_partitions(spark), -(-row.n // (8 * _STEP))))
+        found = _compared(same, -(-row.q // QUERIES_PER_TASK), groups, axes, k)
         results = found if results is None else results.union(found)
     if results is None:
         return spark.createDataFrame([], "query_id long, rank int, id long, score long")
@@ -134,22 +160,6 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 10) -> DataFrame:
     return ranked.select("query_id", "rank", "id", "score")
 
 
-def _compared(blocks: DataFrame, chunks: DataFrame, axes: np.ndarray, k: int) -> DataFrame:
-    """Each block of queries against each chunk of vectors."""
-    parts = [r.part for r in chunks.select("part").collect()]  # one number for each chunk
-    sent = blocks.select(F.col("ids").alias("q_ids"), F.col("values").alias("q_values"), F.explode(F.lit(parts)).alias("part"))
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for r in range(batch.num_rows):
-                q_ids, q, ids, x = (batch.column(c)[r].values.to_numpy() for c in ("q_ids", "q_values", "ids", "values"))
-                rows = best_in_block(q_ids, q.reshape(len(q_ids), -1), ids, x.reshape(len(ids), -1), axes, k)
-                table = np.array(rows, dtype=np.int64).reshape(-1, 3)
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in table.T.copy()], names=["query_id", "id", "score"])
-
-    return sent.join(chunks, "part").drop("part").mapInArrow(compare, "query_id long, id long, score long")
-
-
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The ten embeddings with the largest inner product for every hundredth embedding."""
     rows = read_table(spark, folder, "embeddings")

@@ -7,6 +7,7 @@ import pytest
 
 from txnlake.plans.lake import Lake
 from txnlake.schemas import ACCOUNT_EXTRACT, CUSTOMER_EXTRACT, TXN_SOURCE
+from txnlake.session import use_lake_conventions
 
 RULES = "rule_name string, target_table string, predicate string, severity string, rule_order int, active boolean"
 
@@ -47,3 +48,13 @@ def test_register_tables_do_not_need_the_transactions(spark, tmp_path):
     lake = Lake.open(spark, raw, lake_dir=str(tmp_path / "lake"))
     assert lake.customer_history().count() == 1
     assert sorted(p.name for p in (tmp_path / "lake" / "_built").iterdir() if p.name[0] != ".") == ["customer_extracts"]
+
+
+def test_rows_are_not_sorted_to_split_a_table(spark, tmp_path):
+    use_lake_conventions(spark)
+    spark.sql(f"CREATE TABLE split_rows (id BIGINT, odd BOOLEAN) USING parquet PARTITIONED BY (odd) LOCATION '{tmp_path}'")
+    try:
+        plan = spark.sql("EXPLAIN INSERT INTO split_rows SELECT id, id % 2 = 1 FROM range(10)").first()[0]
+        assert "WriteFiles" in plan and "Sort" not in plan
+    finally:
+        spark.sql("DROP TABLE split_rows")

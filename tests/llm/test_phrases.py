@@ -53,3 +53,11 @@ def test_tables_without_phrases(spark):
     schema = "text string, lang string"
     assert phrases.collocations(spark.createDataFrame([], schema)).collect() == []
     assert phrases.collocations(spark.createDataFrame([("a b", "en"), (None, None)], schema)).collect() == []
+
+
+def test_rare_pairs_are_not_sent_with_their_words(spark):
+    docs = spark.createDataFrame([("a b. c", "en")] * 5 + [("b c", "en"), ("c a", "de")], "text string, lang string")
+    every_word = phrases.np.full(1 << (phrases.FILTER_BITS - 5), 0xFFFFFFFF, dtype=phrases.np.uint32)
+    likely = phrases._bit_table(phrases._likely_pairs(docs, every_word, 5))
+    sent = phrases._pairs(docs, every_word, likely).groupBy("lang", "words").sum("n").collect()
+    assert [(row[0], row[2]) for row in sent] == [("en", 5)]

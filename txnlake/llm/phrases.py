@@ -3,7 +3,8 @@
 Phrases of up to five words are counted by building a suffix tree of the corpus in independent parts (vertical
 partitioning, as in ERA, Mansour et al. 2011):
 
-1. words are counted, then pairs of frequent words.  A frequent phrase only holds frequent pairs;
+1. words are counted, then pairs of frequent words.  A frequent phrase only holds frequent pairs.  Most pairs are rare, so
+   they are first counted by one number each, and only those that may be frequent are sent with both words;
 2. each pair is the prefix of one part of the tree.  Prefixes are grouped until their occurrences fill a task's
    budget; one beyond the budget is split by the word that follows;
 3. a scan sends every suffix, cut to the longest phrase and to frequent pairs, to its prefix's group, equal ones of a
@@ -84,8 +85,8 @@ def _joined(language: str, *words: np.ndarray) -> np.ndarray:
     return value ^ (value >> np.uint64(29))
 
 
-def _bit_table(frequent: DataFrame) -> np.ndarray:
-    """A table of 2 ** FILTER_BITS bits with the bits of all rows (``lang``, ``words``) set."""
+def _places(frequent: DataFrame) -> DataFrame:
+    """The places (``at``) of rows (``lang``, ``words``) in a bit table."""
 
     @F.arrow_udf("int")
     def place(languages: pa.Array, words: pa.Array) -> pa.Array:
@@ -97,8 +98,12 @@ def _bit_table(frequent: DataFrame) -> np.ndarray:
             found[own] = (_joined(language, *rows[own].T) >> np.uint64(64 - FILTER_BITS)).astype(np.int32)
         return pa.array(found)
 
-    bits = frequent.select(place("lang", "words").alias("at"))
-    packed = bits.groupBy(F.shiftright("at", 5).alias("slot")).agg(F.bit_or(F.expr("shiftleft(1L, at & 31)")).alias("bits"))
+    return frequent.select(place("lang", "words").alias("at"))
+
+
+def _bit_table(places: DataFrame) -> np.ndarray:
+    """A table of 2 ** FILTER_BITS bits with those at ``places`` set."""
+    packed = places.groupBy(F.shiftright("at", 5).alias("slot")).agg(F.bit_or(F.expr("shiftleft(1L, at & 31)")).alias("bits"))
     table = np.zeros(1 << (FILTER_BITS - 5), dtype=np.uint32)
     for slot, value in packed.collect():  # never more than the table has slots
         table[slot] = value
@@ -144,18 +149,40 @@ def _equal_rows(language: str, rows: np.ndarray) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(columns, ["lang", "words", "n"])
 
 
-def _pairs(docs: DataFrame, word_table: np.ndarray) -> DataFrame:
-    """Occurrences of neighbouring frequent words."""
+def _neighbours(batch: pa.RecordBatch, word_table: np.ndarray) -> Iterator[tuple[str, np.ndarray, np.ndarray]]:
+    """The first and second words of all neighbouring frequent words, for each language."""
+    for language, texts in _by_language(batch):
+        words = _numbers(_tokens(texts))
+        words = words[words != 0]
+        known = _passes(word_table, language, words) & (words != 1)
+        at = np.flatnonzero(known[:-1] & known[1:])
+        if len(at):
+            yield language, words[at], words[at + 1]
+
+
+def _likely_pairs(docs: DataFrame, word_table: np.ndarray, least: int) -> DataFrame:
+    """The places in a bit table of all pairs that occur at least ``least`` times.  A pair is one number here, which takes
+    half the room of its words."""
 
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for language, texts in _by_language(batch):
-                words = _numbers(_tokens(texts))
-                words = words[words != 0]
-                known = _passes(word_table, language, words) & (words != 1)
-                at = np.flatnonzero(known[:-1] & known[1:])
-                if len(at):
-                    yield _equal_rows(language, np.stack([words[at], words[at + 1]], axis=1))
+            for language, first, second in _neighbours(batch, word_table):
+                pairs, counts = np.unique(_joined(language, first, second), return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(pairs.view(np.int64)), pa.array(counts)], ["pair", "n"])
+
+    frequent = docs.mapInArrow(found, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+    return frequent.select(F.shiftrightunsigned("pair", 64 - FILTER_BITS).cast("int").alias("at"))
+
+
+def _pairs(docs: DataFrame, word_table: np.ndarray, pair_table: np.ndarray) -> DataFrame:
+    """Occurrences of neighbouring frequent words that pass ``pair_table``."""
+
+    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for language, first, second in _neighbours(batch, word_table):
+                likely = _passes(pair_table, language, first, second)
+                if likely.any():
+                    yield _equal_rows(language, np.stack([first[likely], second[likely]], axis=1))
 
     return docs.mapInArrow(found, "lang string, words array<long>, n long")
 
@@ -242,9 +269,11 @@ def phrase_counts(docs: DataFrame, least: int = 100, longest: int = LONGEST, bud
     totals = counted.groupBy("lang").agg(F.sum("n").alias("total"))
     words = save_table(counted.where(F.col("n") >= least).withColumn("symbol", symbol("word")), "phrase-vocabulary")
     singles = words.select("lang", F.array("symbol").alias("words"), "n")
-    pairs = _pairs(docs, _bit_table(singles)).groupBy("lang", "words").agg(F.sum("n").alias("n"))
+    word_table = _bit_table(_places(singles))
+    likely = _bit_table(_likely_pairs(docs, word_table, least))
+    pairs = _pairs(docs, word_table, likely).groupBy("lang", "words").agg(F.sum("n").alias("n"))
     pairs = save_table(pairs.where(F.col("n") >= least), "phrase-pairs")
-    suffixes = _suffixes(docs, _bit_table(pairs), longest)
+    suffixes = _suffixes(docs, _bit_table(_places(pairs)), longest)
     longer = _subtree_counts(suffixes, _prefix_groups(pairs, budget), least)
     return save_table(singles.union(pairs).union(longer), "phrase-counts"), words, totals
 

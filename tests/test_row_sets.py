@@ -20,3 +20,20 @@ def test_latest_rows_and_known_keys(spark, tmp_path):
     strict = validate_together(df, [KnownKey("unknown", "owner", known, null_passes=False)], F.col("n"))
     assert {r.n for r in strict.where("_rejected").collect()} == {4, 5, 6}
     assert validate_together(df.limit(0), [latest], F.col("n")).count() == 0
+
+
+def test_rows_are_shuffled_once_to_find_the_latest(spark, tmp_path):
+    spark.range(50).select("id", F.concat("id", F.lit(" text")).alias("text")).write.parquet(str(tmp_path / "rows"))
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {key: spark.conf.get(key) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        rows = spark.read.parquet(str(tmp_path / "rows"))
+        at = F.struct("_metadata.file_path", "_metadata.row_index")
+        checked = validate_together(rows, [LatestOnly("repeated", "id", ("text",))], at)
+        plan = checked._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    assert plan.count("ReusedExchange") == 1

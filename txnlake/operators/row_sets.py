@@ -34,17 +34,21 @@ class KnownKey:
 
 
 def _with_latest_only(rows: DataFrame, rule: LatestOnly, at: str, out: str) -> DataFrame:
-    counts = rows.where(F.col(rule.key).isNotNull()).groupBy(rule.key).agg(F.count(F.lit(1)).alias("_n"))
+    # Rows with a key are met with the repeated keys, then with the latest rows.  Both joins start from the same rows, so
+    # these are shuffled once; rows without a key always pass and stay where they are.
+    keyed, others = rows.where(F.col(rule.key).isNotNull()), rows.where(F.col(rule.key).isNull())
+    counts = keyed.groupBy(rule.key).agg(F.count(F.lit(1)).alias("_n"))
     repeated = counts.where("_n > 1").select(rule.key)
-    among = rows.join(repeated, rule.key, "left_semi")
+    among = keyed.join(repeated, rule.key, "left_semi")
     latest = among.groupBy(F.col(rule.key).alias("_key")).agg(F.max(F.struct(*rule.order, at)).alias("_latest"))
     latest = latest.select("_key", F.col(f"_latest.{at}").alias("_kept"))
-    joined = rows.join(latest, F.col(rule.key) == F.col("_key"), "left")
-    return joined.withColumn(out, F.col("_kept").isNotNull() & (F.col("_kept") != F.col(at))).drop("_key", "_kept")
+    joined = keyed.join(latest, F.col(rule.key) == F.col("_key"), "left")
+    broken = F.col("_kept").isNotNull() & (F.col("_kept") != F.col(at))
+    return joined.withColumn(out, broken).drop("_key", "_kept").unionByName(others.withColumn(out, F.lit(False)))
 
 
-def _with_known_key(rows: DataFrame, rule: KnownKey, out: str) -> DataFrame:
-    used = rows.select(rule.key).where(F.col(rule.key).isNotNull()).distinct()
+def _with_known_key(rows: DataFrame, keys: DataFrame, rule: KnownKey, out: str) -> DataFrame:
+    used = keys.select(rule.key).where(F.col(rule.key).isNotNull()).distinct()
     unknown = used.join(rule.known.select(rule.key), rule.key, "left_anti").select(F.col(rule.key).alias("_key"))
     joined = rows.join(unknown, F.col(rule.key) == F.col("_key"), "left")
     missing = F.lit(False) if rule.null_passes else F.col(rule.key).isNull()
@@ -61,7 +65,7 @@ def validate_together(df: DataFrame, rules: list[LatestOnly | KnownKey], row_id:
         if isinstance(rule, LatestOnly):
             rows = _with_latest_only(rows, rule, "_at", f"_broken{i}")
         else:
-            rows = _with_known_key(rows, rule, f"_broken{i}")
+            rows = _with_known_key(rows, df, rule, f"_broken{i}")
     names = [F.when(F.col(f"_broken{i}"), F.lit(rule.name)) for i, rule in enumerate(rules)]
     reasons = F.array_compact(F.array(*names)) if names else F.array().cast("array<string>")
     return rows.withColumn(REASONS, reasons).select(*df.columns, (F.size(REASONS) > 0).alias(REJECTED), REASONS)
